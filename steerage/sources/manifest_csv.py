@@ -68,7 +68,8 @@ def headers(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Every data line with its typed fields and ``reason`` (NULL when readable).
 
-    Headers and blank lines are left out.  Reasons, first match wins:
+    Headers and blank lines are left out.  ``labelled_file`` tells whether the
+    file's header has a ``Survived`` column.  Reasons, first match wins:
     ``unclosed_quote``, ``field_count``, ``bad_number``, ``missing_required``.
     """
     hdr = header_table if header_table is not None else headers(lines)
@@ -92,6 +93,7 @@ def classify_lines(lines: DataFrame, header_table: DataFrame | None = None) -> D
             bad_number.append(val.isNotNull() & conv.isNull())
             typed.append(conv.alias(out))
     j = j.select("line_id", "file_name", "line_no", "line", "_ok",
+                 F.array_contains(F.col("_cols"), "Survived").alias("labelled_file"),
                  F.size("_raw").alias("_nf"), F.size("_cols").alias("_nh"),
                  *typed, *[b.alias(f"_bad{i}") for i, b in enumerate(bad_number)])
     any_bad = F.lit(False)
