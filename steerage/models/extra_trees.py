@@ -33,11 +33,6 @@ from steerage.session import ensure_checkpoint_dir
 _BATCH = 100
 
 
-def _matrix(pdf: pd.DataFrame, col: str) -> np.ndarray:
-    v = pdf[col].to_numpy()
-    return np.stack(v) if len(v) else np.zeros((0, 0))
-
-
 def _range_stats(n_feat: int):
     schema = T.StructType([T.StructField("tree", T.IntegerType()),
                            T.StructField("node", T.LongType()),
@@ -50,7 +45,8 @@ def _range_stats(n_feat: int):
         for pdf in it:
             if pdf.empty:
                 continue
-            x, nodes, y = _matrix(pdf, "x"), _matrix(pdf, "nodes"), pdf["y"].to_numpy()
+            x, nodes = np.stack(pdf["x"].to_numpy()), np.stack(pdf["nodes"].to_numpy())
+            y = pdf["y"].to_numpy()
             for t in range(nodes.shape[1]):
                 nd = nodes[:, t]
                 live = nd > 0
@@ -78,7 +74,8 @@ def _left_counts(cands: dict):
         for pdf in it:
             if pdf.empty:
                 continue
-            x, nodes, y = _matrix(pdf, "x"), _matrix(pdf, "nodes"), pdf["y"].to_numpy()
+            x, nodes = np.stack(pdf["x"].to_numpy()), np.stack(pdf["nodes"].to_numpy())
+            y = pdf["y"].to_numpy()
             out = []
             for (t, node), (feats, thrs) in cands.items():
                 rows = nodes[:, t] == node

@@ -8,6 +8,8 @@ versions, one by ticket for the counts, and small aggregates broadcast back.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,38 @@ def add_ticket_features(df: DataFrame) -> DataFrame:
     return df.withColumn("fare_per", share_per_member("fare_imp", "ticket_group"))
 
 
+@dataclass(frozen=True)
+class FeatureStats:
+    """Statistics the imputed and ticket features depend on, fixed once fitted."""
+
+    fare_median: float | None
+    age_medians: DataFrame      # title_class, median_age, known_ages
+    ticket_counts: DataFrame    # ticket, ticket_group
+
+
+def fit_feature_stats(derived: DataFrame, age_ref: DataFrame | None = None) -> FeatureStats:
+    """Fare median and ticket counts of ``derived``; age medians of ``age_ref`` (or ``derived``)."""
+    tickets = derived.where(F.col("ticket").isNotNull()).groupBy("ticket") \
+                     .agg(F.count(F.lit(1)).alias("ticket_group"))
+    return FeatureStats(median_value(derived, "fare"), title_age_medians(derived, age_ref),
+                        tickets)
+
+
+def apply_feature_stats(derived: DataFrame, stats: FeatureStats) -> DataFrame:
+    """Imputed age and fare, ticket group, fare per member, cohort flag and bins."""
+    df = impute_from_groups(derived, stats.age_medians, "title_class", "age",
+                            median_col="median_age", out="age_imp")
+    df = df.withColumn("fare_imp", F.coalesce(F.col("fare"),
+                                              F.lit(stats.fare_median).cast("double")))
+    df = df.join(stats.ticket_counts, "ticket", "left")
+    df = df.withColumn("fare_per", share_per_member("fare_imp", "ticket_group"))
+    return df.withColumns({
+        "wc": cohort_flag("sex", "age_imp", P.CHILD_AGE_LIMIT),
+        "family_bin": bin_labels("family_size", *FAMILY_BINS),
+        "age_bin": bin_labels("age_imp", *AGE_BINS),
+    })
+
+
 def enriched(roster: DataFrame, title_map: DataFrame, age_ref: str = "roster") -> DataFrame:
     """The roster with every derived, imputed and binned column.
 
@@ -89,14 +123,7 @@ def enriched(roster: DataFrame, title_map: DataFrame, age_ref: str = "roster") -
     ref = None
     if age_ref == "labelled":
         ref = df.where(F.col("is_train") & F.col("survived").isNotNull())
-    df = impute_age(df, ref)
-    df = impute_fare(df)
-    df = add_ticket_features(df)
-    return df.withColumns({
-        "wc": cohort_flag("sex", "age_imp", P.CHILD_AGE_LIMIT),
-        "family_bin": bin_labels("family_size", *FAMILY_BINS),
-        "age_bin": bin_labels("age_imp", *AGE_BINS),
-    })
+    return apply_feature_stats(df, fit_feature_stats(df, ref))
 
 
 def one_hot_all(df: DataFrame) -> DataFrame:
@@ -109,6 +136,11 @@ def one_hot_all(df: DataFrame) -> DataFrame:
     return df.select("*", *cols)
 
 
+def layout(df: DataFrame, features: list[str]) -> DataFrame:
+    """``passenger_id``, ``is_train``, ``survived`` and the named feature columns."""
+    return _layout(df, features)
+
+
 def _layout(df: DataFrame, features: list[str]) -> DataFrame:
     rename = {"age": F.col("age_imp").alias("age"), "fare": F.col("fare_imp").alias("fare")}
     return df.select("passenger_id", "is_train", "survived",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs keep streaming checkpoints, upsert tables and lineage cuts under it,
-    so they survive the loss of any executor.  Raises when it is unset: a
-    machine-local fallback would not survive on a cluster.
+    so they survive the loss of any executor.  When it is unset, a session in
+    local mode (one machine, so any folder is shared) gets a fresh temporary
+    folder; on a cluster the job refuses to run rather than write to one
+    machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="steerage-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
