@@ -90,21 +90,20 @@ def _left_counts(cands: dict):
     return run, schema
 
 
-def _advance(splits: dict):
+def _advance(feature: np.ndarray, threshold: np.ndarray):
+    """Move every row one level down each tree of the batch; leaves and dead rows give 0."""
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def step(x: pd.Series, nodes: pd.Series) -> pd.Series:
-        out = []
-        for xv, nv in zip(x, nodes):
-            nv = np.array(nv, dtype=np.int64)
-            for t in range(len(nv)):
-                s = splits.get((t, int(nv[t])))
-                if s is None:
-                    nv[t] = 0 if nv[t] > 0 else nv[t]
-                else:
-                    f, thr = s
-                    nv[t] = 2 * nv[t] + (1 if xv[f] > thr else 0)
-            out.append(nv)
-        return pd.Series(out)
+        if len(x) == 0:
+            return pd.Series([], dtype=object)
+        m, nd = np.stack(x.to_numpy()), np.stack(nodes.to_numpy())
+        trees = np.arange(nd.shape[1])[None, :]
+        at = np.where(nd > 0, nd, 0)
+        f = feature[trees, at]
+        split = (nd > 0) & (f >= 0)
+        fx = np.take_along_axis(m, np.where(split, f, 0), axis=1)
+        go = (fx > threshold[trees, at]).astype(np.int64)
+        return pd.Series(list(np.where(split, 2 * nd + go, 0)))
     return step
 
 
@@ -218,13 +217,11 @@ class ExtraTrees:
                 key = (t, node)
                 if key not in best or (imp, c) < best[key][:2]:
                     best[key] = (imp, c)
-            splits = {}
             for (t, node), (_, c) in best.items():
-                f, thr = cands[(t, node)][0][c], cands[(t, node)][1][c]
-                feature[start + t, node] = f
-                threshold[start + t, node] = thr
-                splits[(t, node)] = (int(f), float(thr))
-            if not splits:
+                feature[start + t, node] = cands[(t, node)][0][c]
+                threshold[start + t, node] = cands[(t, node)][1][c]
+            if not best:
                 break
-            state = state.withColumn("nodes", _advance(splits)(F.col("x"), F.col("nodes"))) \
-                         .checkpoint()
+            step = _advance(feature[start:start + count].copy(),
+                            threshold[start:start + count].copy())
+            state = state.withColumn("nodes", step(F.col("x"), F.col("nodes"))).checkpoint()
