@@ -75,6 +75,18 @@ def fit_vocabulary(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEV
     return Vocabulary(levels)
 
 
+def select_features(df: DataFrame, base: Sequence[str], prefixes: Sequence[str] = (),
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, the ``base`` columns, then every column starting with a prefix.
+
+    Prefixed columns follow their order in ``df``, as one-hot columns are laid out.
+    """
+    chosen = list(base)
+    chosen += [c for c in df.columns
+               if c not in chosen and any(c.startswith(p) for p in prefixes)]
+    return df.select(*keep, *chosen)
+
+
 def align_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
                   fill=0) -> DataFrame:
     """Force a layout: absent columns become ``fill``, extras go, order follows ``columns``."""

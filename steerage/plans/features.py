@@ -35,6 +35,7 @@ from steerage.operators.encode import one_hot_columns
 from steerage.operators.groups import group_size, share_per_member
 from steerage.operators.impute import group_median, impute_from_groups, median_value
 from steerage.operators.titles import normalize_title
+from steerage.sources.staging import stage
 
 
 def derive_columns(roster: DataFrame, title_map: DataFrame) -> DataFrame:
@@ -116,10 +117,12 @@ def apply_feature_stats(derived: DataFrame, stats: FeatureStats) -> DataFrame:
 def enriched(roster: DataFrame, title_map: DataFrame, age_ref: str = "roster") -> DataFrame:
     """The roster with every derived, imputed and binned column.
 
-    ``age_ref='labelled'`` takes the title-class age medians from labelled rows
+    The derived roster is written once under the checkpoint folder, so the
+    statistics and the final projection scan it instead of repeating the
+    current-version shuffle.  ``age_ref='labelled'`` takes the title-class age medians from labelled rows
     only, so scoring rows never shape them.
     """
-    df = derive_columns(roster, title_map)
+    df = stage(derive_columns(roster, title_map), "roster-derived", cache=False)
     ref = None
     if age_ref == "labelled":
         ref = df.where(F.col("is_train") & F.col("survived").isNotNull())

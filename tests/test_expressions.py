@@ -83,3 +83,38 @@ def test_title_lookup_is_case_sensitive(spark):
     got = _one(spark, map_column(m, F.col("v"), "Rare"), ["Mlle", "Mme", "the Countess", "mr",
                                                           None, "Prof"])
     assert got == ["Miss", "Mrs", "Rare", "Rare", "Rare", "Rare"]
+
+
+def test_select_features_keeps_frame_order(spark):
+    from steerage.operators.encode import select_features
+    df = spark.createDataFrame([(1, 2, 3, 4, 5)], "title_mr int, pclass int, embarked_s int, "
+                                                 "x int, embarked_q int")
+    out = select_features(df, ["pclass"], ["embarked_", "title_"], keep=["x"])
+    assert out.columns == ["x", "pclass", "title_mr", "embarked_s", "embarked_q"]
+
+
+def test_csv_files_round_trip(spark, tmp_path):
+    from steerage.sources.csv_files import read_csv_table
+    from steerage.sources.sinks import prediction_sink, read_predictions
+    # made-up passenger rows for the test, with quoted commas and doubled quotes
+    text = ('PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n'
+            '892,3,"Aa, Mrs. B (C"")""",female,NA,0,0,A/5 1,7.25,,S\n'
+            '893,1,"Bb, Mr. D",male,40.5,1,0,PC 17,,C85,\n')
+    p = tmp_path / "test.csv"
+    p.write_text(text)
+    rows = read_csv_table(spark, str(p)).orderBy("passenger_id").collect()
+    assert rows[0]["name"] == 'Aa, Mrs. B (C")"' and rows[0]["age"] is None
+    assert rows[0]["survived"] is None and rows[0]["cabin"] is None
+    assert rows[1]["age"] == 40.5 and rows[1]["fare"] is None and rows[1]["embarked"] is None
+    out = str(tmp_path / "pred")
+    pred = spark.createDataFrame([(893, 0), (892, 1)], "passenger_id long, survived int")
+    prediction_sink(pred, out)
+    folder = prediction_sink(pred, out)
+    back = read_predictions(spark, out).collect()
+    assert sorted(tuple(r) for r in back) == [(892, 1), (893, 0)]
+    import glob
+    lines = []
+    for part in sorted(glob.glob(f"{folder}/part-*.csv")):
+        lines += open(part).read().splitlines()
+    body = [x for x in lines if x != "PassengerId,Survived"]
+    assert lines[0] == "PassengerId,Survived" and body == ["892,1", "893,0"]
