@@ -93,3 +93,14 @@ def test_upsert_keeps_latest_and_replays(spark):
     t.upsert(b2)
     assert sorted(tuple(r) for r in t.read().collect()) == first == \
         [(1, 2, "a2"), (2, 1, "b"), (3, 1, "c")]
+
+
+def test_upsert_compaction_keeps_latest(spark):
+    t = UpsertTable(spark, scratch_path(spark, "t-compact"), "k", "ts", compact_every=3)
+    want = {}
+    for i in range(10):
+        rows = [(k, i, f"{k}-{i}") for k in range(i % 4, 12, 3)]
+        for k, ts, v in rows:
+            want[k] = (k, ts, v)
+        t.upsert(spark.createDataFrame(rows, "k int, ts int, v string"))
+    assert sorted(tuple(r) for r in t.read().collect()) == sorted(want.values())
