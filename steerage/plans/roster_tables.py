@@ -220,12 +220,25 @@ QUARANTINE_REASONS = ("missing_title", "unknown_title", "bad_sex", "bad_class",
                       "missing_label", "bad_label")
 
 
-def quarantine_reasons(df: DataFrame, title_lookup: dict) -> DataFrame:
-    """One row per passenger and failed check; nothing leaves the roster itself."""
-    known_title = map_column(title_lookup, F.col("title")).isNotNull()
+def with_known_title(df: DataFrame, title_map: DataFrame, out: str = "_known") -> DataFrame:
+    """Add ``out``: whether the extracted title is a raw title of the lookup table."""
+    lookup = lookup_literal(title_map, "raw_title", "title_class")
+    if lookup is not None:
+        return df.withColumn(out, map_column(lookup, F.col("title")).isNotNull())
+    keys = title_map.select(F.col("raw_title").alias("_rt")).distinct() \
+                    .withColumn(out, F.lit(True))
+    j = df.join(keys, df["title"] == keys["_rt"], "left")
+    return j.withColumn(out, F.coalesce(F.col(out), F.lit(False))).drop("_rt")
+
+
+def quarantine_reasons(df: DataFrame) -> DataFrame:
+    """One row per passenger and failed check; nothing leaves the roster itself.
+
+    ``df`` carries the extracted ``title`` and ``_known`` from :func:`with_known_title`.
+    """
     checks = {
         "missing_title": F.col("title").isNull(),
-        "unknown_title": F.col("title").isNotNull() & ~known_title,
+        "unknown_title": F.col("title").isNotNull() & ~F.col("_known"),
         "bad_sex": ~F.coalesce(F.col("sex").isin("male", "female"), F.lit(False)),
         "bad_class": ~F.coalesce(F.col("pclass").isin(1, 2, 3), F.lit(False)),
         "bad_port": F.col("embarked").isNotNull() & ~F.col("embarked").isin("S", "C", "Q"),
@@ -239,9 +252,8 @@ def quarantine_reasons(df: DataFrame, title_lookup: dict) -> DataFrame:
 
 def passenger_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Roster passengers failing a check, written as a table and read back."""
-    df = _derived(spark, root)
-    lookup = lookup_literal(read_title_map(spark, root), "raw_title", "title_class") or {}
-    report = quarantine_reasons(df, lookup)
+    df = with_known_title(_derived(spark, root), read_title_map(spark, root))
+    report = quarantine_reasons(df)
     path = scratch_path(spark, "passenger-quarantine")
     report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
