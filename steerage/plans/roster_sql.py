@@ -1,4 +1,4 @@
-"""Reference SQL of the roster tables, for checking the Spark jobs.
+"""Expected results of the roster jobs as SQL, for checking the Spark jobs.
 
 Each constant is a complete query over views named after the input tables
 (``labelled_passengers``, ``unlabelled_passengers``, ``title_map``).  They

@@ -1,6 +1,6 @@
 """Roster-level jobs: each takes ``(spark, root)`` and returns one table.
 
-``root`` is a folder holding the passenger tables as parquet.  Reference SQL
+``root`` is a folder holding the passenger tables as parquet.  Expected-result SQL
 for every job here is in ``steerage.plans.roster_sql``.
 """
 

@@ -9,7 +9,7 @@ import pytest
 from steerage.plans.csv_jobs import ingest_csv_lines, read_csv_lines
 from steerage.session import scratch_path
 from steerage.sources.manifest_csv import classify_lines, parse_lines, quarantine_lines
-from tests import csv_reference
+from tests import csv_rules
 from tests.conftest import sf_dir
 
 
@@ -22,10 +22,10 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_parse_and_quarantine_match_reference(spark, sf):
+def test_parse_and_quarantine_match_line_rules(spark, sf):
     lines = read_csv_lines(spark, sf_dir(sf))
     raw = [tuple(r) for r in lines.collect()]
-    want_rows, want_bad = csv_reference.read(raw)
+    want_rows, want_bad = csv_rules.read(raw)
     parsed, quarantined = ingest_csv_lines(lines, scratch_path(spark, "t-parsed"),
                                            scratch_path(spark, "t-quar"))
     got_bad = {r["line_id"]: r["reason"] for r in quarantined.collect()}

@@ -104,3 +104,41 @@ def test_upsert_compaction_keeps_latest(spark):
             want[k] = (k, ts, v)
         t.upsert(spark.createDataFrame(rows, "k int, ts int, v string"))
     assert sorted(tuple(r) for r in t.read().collect()) == sorted(want.values())
+
+
+def test_leave_one_out_ignores_own_label(spark):
+    from steerage.operators.groups import leave_one_out_override
+    rnd = random.Random(4)
+    base = [(i, f"g{rnd.randint(0, 5)}", rnd.random() < 0.8, rnd.randint(0, 1))
+            for i in range(40)]
+    rows = [(s * 1000 + i, f"{g}@{s}", wc, 1 - y if i == s else y, 0, True)
+            for s in range(40) for i, g, wc, y in base]
+    rows += [(-1 - i, f"{g}@orig", wc, y, 0, True) for i, g, wc, y in base]
+    df = spark.createDataFrame(rows, "passenger_id long, group_id string, wc boolean, "
+                                     "survived int, before int, is_train boolean")
+    after = {r["passenger_id"]: r["after"] for r in leave_one_out_override(df).collect()}
+    for i in range(40):
+        assert after[i * 1000 + i] == after[-1 - i]
+
+
+def test_group_override_cases(spark):
+    from steerage.operators.groups import group_label_stats, group_override
+    # made-up roster rows: groups a (1), b (1, 0), c (no labelled member), d (all survived)
+    rows = [(1, True, 1, "a", True, None), (2, True, 1, "b", True, None),
+            (3, True, 0, "b", True, None), (4, True, 1, "d", True, None),
+            (10, False, None, "a", True, 0), (11, False, None, "b", True, 1),
+            (12, False, None, "c", True, 1), (13, False, None, "d", False, 0)]
+    df = spark.createDataFrame(rows, "passenger_id long, is_train boolean, survived int, "
+                                     "group_id string, wc boolean, before int")
+    out = group_override(df.where("not is_train"), group_label_stats(df), matched="matched")
+    got = {r["passenger_id"]: (r["after"], r["matched"]) for r in out.collect()}
+    assert got == {10: (1, True), 11: (0, True), 12: (1, False), 13: (0, False)}
+
+
+def test_fare_split_over_ticket_holders(spark):
+    from steerage.operators.groups import group_size, share_per_member
+    df = spark.createDataFrame([(1, "T1", 30.0), (2, "T1", 30.0), (3, "T1", 30.0),
+                                (4, "T2", 0.0), (5, None, 8.0)], "id int, ticket string, fare double")
+    out = group_size(df, "ticket", "n").withColumn("per", share_per_member("fare", "n"))
+    got = {r["id"]: r["per"] for r in out.collect()}
+    assert got == {1: 10.0, 2: 10.0, 3: 10.0, 4: 0.0, 5: None}

@@ -1,4 +1,4 @@
-"""Every roster job against its reference SQL, on a clean and a dirty table set."""
+"""Every roster job against its expected-result SQL, on a clean and a dirty table set."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = {
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf, name):
+def test_matches_expected_sql(spark, sf, name):
     root = sf_dir(sf)
     got = getattr(J, name)(spark, root).toPandas()
     want = duck(root).execute(CASES[name]).fetchdf()
