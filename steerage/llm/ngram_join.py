@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.llm.components import connected_components
-from steerage.llm.rows import counters, row_key, staged, take_away
+from steerage.llm.rows import counters, maybe_among, row_key, staged, take_away
 from steerage.llm.words import distinct, mix, ngram_hashes, per_text_words
 from steerage.session import table_path
 
 _SLOTS = 1 << 18  # counters of n-gram frequency: rough for rare n-grams, sharp for common ones
+_HOT = 1 << 20  # sets with one n-gram that a task takes; more are split
 _PARTS = 16  # parts of the hash range whose sizes the suffix filter compares
 
 
@@ -77,6 +78,7 @@ def _rarest(s: np.ndarray, often: np.ndarray, keep: int) -> np.ndarray:
 def _prefixes(n: int, percent: int, frequency):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, done = frequency.value, set()
+        usual = 2 * int(np.median(often))
         for _, words in per_text_words(batches):
             sets = [distinct(ngram_hashes(w, n)) for w in words]
             out = []
@@ -87,9 +89,10 @@ def _prefixes(n: int, percent: int, frequency):
                 keep = len(s) - (percent * len(s) + 99) // 100 + 1
                 first = _rarest(s, often, keep)
                 out.append((first.view(np.int64), np.full(keep, i), np.full(keep, len(s), np.int32),
-                            np.arange(len(s), len(s) - keep, -1, dtype=np.int32)))
+                            np.arange(len(s), len(s) - keep, -1, dtype=np.int32),
+                            (1 + np.maximum(0, often[_slots(first)] - usual) // _HOT).astype(np.int32)))
             if out:
-                yield pa.record_batch(dict(zip(("token", "set_id", "size", "left"), map(np.concatenate, zip(*out)))))
+                yield pa.record_batch(dict(zip(("token", "set_id", "size", "left", "salts"), map(np.concatenate, zip(*out)))))
     return run
 
 
@@ -125,11 +128,21 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = described.where("slot is null")
     frequency = spark.sparkContext.broadcast(counters(described.where("slot is not null"), "slot", "amount", _SLOTS))
 
-    entries = texts.select("text").mapInArrow(_prefixes(n, percent, frequency), "token long, set_id long, size int, left int")
-    centre = F.max(F.struct((F.col("left") - F.col("size")).alias("own"), (-F.col("size")).alias("small"), "set_id", "size", "left"))
-    shared = entries.groupBy("token").agg(centre.alias("c"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi")) \
-        .where("lo != hi").select("token", F.col("c.set_id").alias("c_id"), F.col("c.size").alias("c_size"), F.col("c.left").alias("c_left"))
-    shared = staged(entries.join(shared, "token"), "prefixes")
+    # N-grams go to tasks once.  Most occur in one set and end there; of the others, the set with the
+    # fewest n-grams rarer than the shared one is the centre.
+    entries = texts.select("text").mapInArrow(_prefixes(n, percent, frequency), "token long, set_id long, size int, left int, salts int")
+    entries = entries.withColumn("salt", F.pmod("set_id", "salts").cast("int")).repartition("token", "salt")
+    own = F.shiftleft((F.col("size") - F.col("left")).cast("long"), 32) + F.col("size")
+    shared = entries.groupBy("token", "salt").agg(
+        F.min(own).alias("own"), F.min_by("set_id", own).alias("c_id"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.max("salts").alias("salts"))
+    shared = shared.where("lo != hi or salts > 1").groupBy("token").agg(
+        F.min("own").alias("own"), F.min_by("c_id", "own").alias("c_id"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("salts").alias("salts"))
+    c_size = F.col("own").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    shared = shared.where("lo != hi").select(
+        "token", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "c_id", c_size.alias("c_size"),
+        (c_size - F.shiftright("own", 32).cast("int")).alias("c_left"))
+    # ``salts`` stays, so that both uses of the entries have the same columns and share one shuffle.
+    shared = staged(entries.join(shared, ["token", "salt"]).drop("salt"), "prefixes")
 
     def may_link(a: DataFrame) -> Column:
         return _alike(F.least("left", "c_left"), F.col("size"), F.col("c_size"), percent)
@@ -148,8 +161,9 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         pairs = staged(pairs.where(_alike(most, F.col("size_a"), F.col("size_b"), percent)).select("a", "b", "size_a", "size_b"), "pairs")
         needed = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
         needed = staged(needed.join(sets, "set_id").select("row._key_id", "row._key_text"), "needed")
-        match = texts["_key_id"].eqNullSafe(needed["_key_id"]) & (texts["_key_text"] == needed["_key_text"])
-        members = texts.join(needed, match, "left_semi").select("text").mapInArrow(_members(n), "set_id long, members array<long>")
+        some = texts.where(maybe_among(needed, "_key_text")(texts["_key_text"]))
+        match = some["_key_id"].eqNullSafe(needed["_key_id"]) & (some["_key_text"] == needed["_key_text"])
+        members = some.join(needed, match, "left_semi").select("text").mapInArrow(_members(n), "set_id long, members array<long>")
         members = staged(members.dropDuplicates(["set_id"]), "members")
         both = pairs.join(members.select(F.col("set_id").alias("b"), F.col("members").alias("in_b")), "b") \
             .join(members.select(F.col("set_id").alias("a"), F.col("members").alias("in_a")), "a")

@@ -25,6 +25,25 @@ def counters(df: DataFrame, slot: str, amount: str, size: int) -> np.ndarray:
     return out
 
 
+_BITS = 1 << 22
+
+
+def maybe_among(keys: DataFrame, key: str):
+    """A test for hashes that is true for all in the column ``key`` of ``keys``, and for few others.
+
+    It is a filter of fixed size: it spares most rows a shuffle while ``keys`` has some millions of
+    rows, and lets more and more pass beyond that.  An exact join follows it.
+    """
+    spread = lambda column: F.pmod(F.xxhash64(column), F.lit(_BITS))
+    mask = lambda column: F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (spread(column) % 8 + 1).cast("int"))
+    byte = lambda column: F.floor(spread(column) / 8).cast("int")
+    found = keys.groupBy(byte(F.col(key)).alias("at")).agg(F.bit_or(mask(F.col(key))).alias("set")).toArrow()
+    held = np.zeros(_BITS // 8, np.uint8)
+    held[found["at"].to_numpy()] = found["set"].to_numpy()
+    held = F.lit(bytearray(held.tobytes()))
+    return lambda column: F.conv(F.hex(F.substr(held, byte(column) + 1, F.lit(1))), 16, 10).cast("int").bitwiseAND(mask(column)) != 0
+
+
 def row_key(id_col: str, text_col: str) -> list[Column]:
     """What tells rows apart: the identifier (or null) and the text's hash."""
     return [F.col(id_col).alias("_key_id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("_key_text")]
@@ -44,7 +63,9 @@ def take_away(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col
     def same(k: DataFrame) -> Column:
         return keyed["_key_id"].eqNullSafe(k["_key_id"]) & (keyed["_key_text"] == k["_key_text"])
 
+    listed = maybe_among(keys, "_key_text")(keyed["_key_text"])
+    clear, keyed = keyed.where(~listed), keyed.where(listed)
     once = keys.where("_once")
     rest = keyed.join(keys, same(keys), "left_anti")
     single = keyed.join(once, same(once), "left_semi").dropDuplicates(["_key_id", "_key_text"])
-    return rest.unionByName(single).select("_row.*")
+    return clear.unionByName(rest).unionByName(single).select("_row.*")
