@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from steerage.llm.rows import maybe_among, row_key, staged, take_away
+from steerage.llm.rows import mark_listed, row_key, staged, take_away
 from steerage.llm.words import distinct, ngram_hashes, per_text_words
 from steerage.session import table_path
 
@@ -87,7 +87,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     pairs = staged(pairs, "candidates")
 
     wanted = pairs.join(items.withColumnRenamed("text", "item"), "item_id")
-    some = texts.where(maybe_among(pairs, "_key_text")(texts["_key_text"]))
+    some = mark_listed(texts, pairs).where("_listed")
     match = some["_key_id"].eqNullSafe(wanted["_key_id"]) & (some["_key_text"] == wanted["_key_text"])
     both = some.join(wanted, match).select(wanted["_key_id"], wanted["_key_text"], "item_id", "text", "item")
 

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steerage.llm.components import connected_components
-from steerage.llm.rows import counters, maybe_among, row_key, staged, take_away
+from steerage.llm.rows import counters, mark_listed, row_key, staged, take_away
 from steerage.llm.words import distinct, mix, ngram_hashes, per_text_words
 from steerage.session import table_path
 
@@ -128,21 +128,18 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = described.where("slot is null")
     frequency = spark.sparkContext.broadcast(counters(described.where("slot is not null"), "slot", "amount", _SLOTS))
 
-    # N-grams go to tasks once.  Most occur in one set and end there; of the others, the set with the
-    # fewest n-grams rarer than the shared one is the centre.
+    # N-grams go to tasks once.  Most occur in one set and end there.  Of the sets that share one, the
+    # set with the fewest n-grams rarer than it is the centre.
     entries = texts.select("text").mapInArrow(_prefixes(n, percent, frequency), "token long, set_id long, size int, left int, salts int")
-    entries = entries.withColumn("salt", F.pmod("set_id", "salts").cast("int")).repartition("token", "salt")
+    together = Window.partitionBy("token", F.pmod("set_id", "salts"))
+    entries = entries.withColumns({"lo": F.min("set_id").over(together), "hi": F.max("set_id").over(together)})
+    entries = staged(entries.where("lo != hi or salts > 1").select("token", "set_id", "size", "left"), "prefixes")
     own = F.shiftleft((F.col("size") - F.col("left")).cast("long"), 32) + F.col("size")
-    shared = entries.groupBy("token", "salt").agg(
-        F.min(own).alias("own"), F.min_by("set_id", own).alias("c_id"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.max("salts").alias("salts"))
-    shared = shared.where("lo != hi or salts > 1").groupBy("token").agg(
-        F.min("own").alias("own"), F.min_by("c_id", "own").alias("c_id"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("salts").alias("salts"))
+    shared = entries.groupBy("token").agg(
+        F.min(own).alias("own"), F.min_by("set_id", own).alias("c_id"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
     c_size = F.col("own").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-    shared = shared.where("lo != hi").select(
-        "token", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "c_id", c_size.alias("c_size"),
-        (c_size - F.shiftright("own", 32).cast("int")).alias("c_left"))
-    # ``salts`` stays, so that both uses of the entries have the same columns and share one shuffle.
-    shared = staged(entries.join(shared, ["token", "salt"]).drop("salt"), "prefixes")
+    shared = shared.where("lo != hi").select("token", "c_id", c_size.alias("c_size"), (c_size - F.shiftright("own", 32).cast("int")).alias("c_left"))
+    shared = staged(entries.join(shared, "token"), "shared-prefixes")
 
     def may_link(a: DataFrame) -> Column:
         return _alike(F.least("left", "c_left"), F.col("size"), F.col("c_size"), percent)
@@ -161,7 +158,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         pairs = staged(pairs.where(_alike(most, F.col("size_a"), F.col("size_b"), percent)).select("a", "b", "size_a", "size_b"), "pairs")
         needed = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
         needed = staged(needed.join(sets, "set_id").select("row._key_id", "row._key_text"), "needed")
-        some = texts.where(maybe_among(needed, "_key_text")(texts["_key_text"]))
+        some = mark_listed(texts, needed).where("_listed")
         match = some["_key_id"].eqNullSafe(needed["_key_id"]) & (some["_key_text"] == needed["_key_text"])
         members = some.join(needed, match, "left_semi").select("text").mapInArrow(_members(n), "set_id long, members array<long>")
         members = staged(members.dropDuplicates(["set_id"]), "members")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from steerage.sources.staging import stage
 
@@ -25,23 +29,26 @@ def counters(df: DataFrame, slot: str, amount: str, size: int) -> np.ndarray:
     return out
 
 
-_BITS = 1 << 22
+_BITS = 22
 
 
-def maybe_among(keys: DataFrame, key: str):
-    """A test for hashes that is true for all in the column ``key`` of ``keys``, and for few others.
+def mark_listed(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """``df`` with ``_listed``: true if its ``_key_text`` is among those of ``keys``, else mostly false.
 
-    It is a filter of fixed size: it spares most rows a shuffle while ``keys`` has some millions of
-    rows, and lets more and more pass beyond that.  An exact join follows it.
+    The test is a filter of fixed size: it spares most rows a shuffle while ``keys`` has up to some
+    millions of rows, and lets more pass beyond that.  An exact join follows it.
     """
-    spread = lambda column: F.pmod(F.xxhash64(column), F.lit(_BITS))
-    mask = lambda column: F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (spread(column) % 8 + 1).cast("int"))
-    byte = lambda column: F.floor(spread(column) / 8).cast("int")
-    found = keys.groupBy(byte(F.col(key)).alias("at")).agg(F.bit_or(mask(F.col(key))).alias("set")).toArrow()
-    held = np.zeros(_BITS // 8, np.uint8)
-    held[found["at"].to_numpy()] = found["set"].to_numpy()
-    held = F.lit(bytearray(held.tobytes()))
-    return lambda column: F.conv(F.hex(F.substr(held, byte(column) + 1, F.lit(1))), 16, 10).cast("int").bitwiseAND(mask(column)) != 0
+    slots = keys.select(F.shiftrightunsigned("_key_text", 64 - _BITS).cast("int").alias("slot")).distinct().toArrow()
+    held = np.zeros(1 << _BITS, bool)
+    held[slots["slot"].to_numpy()] = True
+    held = df.sparkSession.sparkContext.broadcast(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["_key_text"].to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.append_column("_listed", pa.array(held.value[(keys >> np.uint64(64 - _BITS)).astype(np.int64)]))
+
+    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField("_listed", T.BooleanType())]))
 
 
 def row_key(id_col: str, text_col: str) -> list[Column]:
@@ -63,8 +70,8 @@ def take_away(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col
     def same(k: DataFrame) -> Column:
         return keyed["_key_id"].eqNullSafe(k["_key_id"]) & (keyed["_key_text"] == k["_key_text"])
 
-    listed = maybe_among(keys, "_key_text")(keyed["_key_text"])
-    clear, keyed = keyed.where(~listed), keyed.where(listed)
+    marked = mark_listed(keyed, keys)
+    clear, keyed = marked.where("not _listed"), marked.where("_listed")
     once = keys.where("_once")
     rest = keyed.join(keys, same(keys), "left_anti")
     single = keyed.join(once, same(once), "left_semi").dropDuplicates(["_key_id", "_key_text"])
