@@ -188,7 +188,7 @@ def align_scoring_columns(spark: SparkSession, root: str) -> DataFrame:
     score = unlabelled_rows(df)
     score_vocab = fit_vocabulary(score, cats)
     encoded = score.select("passenger_id", *[c for spec in score_vocab.specs(prefixes)
-                                             for c in one_hot_columns(*spec)])
+                                             for c in one_hot_columns(*spec, drop_first=False)])
     return align_columns(encoded, train_vocab.columns(prefixes), keep=["passenger_id"])
 
 

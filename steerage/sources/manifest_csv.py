@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field: quoted (a doubled quote stands for one quote) or unquoted
-# (not starting with a quote, no comma).
-_QUOTED = r'"(?:[^"]|"")*"'
+# (not starting with a quote, no comma).  Possessive quantifiers keep long
+# quoted fields off the stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r'(?:[^,"][^,]*)?'
 _FIELD = rf"(?:{_QUOTED}|{_PLAIN})"
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*\z"
@@ -113,7 +114,7 @@ def classify_lines(lines: DataFrame, header_table: DataFrame | None = None) -> D
 def _unquote_expr(raw: Column) -> Column:
     """Field value: outer quotes off, doubled quotes undone, missing markers as NULL."""
     quoted = raw.startswith('"')
-    inner = F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"\z', 1), '""', '"')
+    inner = F.replace(F.substr(raw, F.lit(2), F.greatest(F.length(raw) - 2, F.lit(0))), F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(raw)
     return F.when(value.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(value)
 

@@ -24,7 +24,7 @@ from steerage.operators.roster import combined_roster, load_roster
 from steerage.plans import features as FX
 from steerage.plans import model_jobs as M
 from steerage.plans import validation as V
-from steerage.session import scratch_path
+from steerage.session import scratch_path, table_path
 from steerage.sources.manifest_csv import (
     classify_lines,
     clean_line,
@@ -38,11 +38,12 @@ from steerage.sources.upsert import UpsertTable, latest_per_key
 
 def feed(spark: SparkSession, root: str, table: str, schema, files_per_batch: int | None = None
          ) -> DataFrame:
-    """A parquet table under ``root`` read as a stream of its files."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """A parquet table under ``root``, one file or a folder of them, read as a stream of its files."""
+    r = spark.readStream.schema(schema)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(root)
+    # As a pattern the path may name a file; a plain one must name a folder.
+    return r.parquet(table_path(root, table).removesuffix("t") + "[t]")
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -66,3 +66,17 @@ def test_hand_written_lines(spark):
     good = parse_lines(c).collect()[0]
     assert good["name"] == 'Aa, Mrs. B (C")"'
     assert good["age"] is None and good["survived"] is None and good["cabin"] is None
+
+
+def test_long_and_multiline_names(spark, tmp_path):
+    # Made-up lines: a very long quoted name, and line separators inside quotes.
+    from steerage.plans.csv_jobs import manifest_csv_parse
+
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    names = ["Long, Mr. " + "x" * 100_000, "Sep, Mrs. A B", "Next, Miss. A\u0085B", "Turn, Mr. A\rB", 'Quote, Mr. ""Q""']
+    lines = [header] + [f'{i},1,3,"{n}",male,20,0,0,A 1,7.5,,S' for i, n in enumerate(names, 1)]
+    spark.createDataFrame([(i, "incoming/labelled-1.csv", i + 1, x) for i, x in enumerate(lines)],
+                          "line_id long, file_name string, line_no int, line string") \
+        .write.parquet(str(tmp_path / "manifest_csv_lines.parquet"))
+    got = {r["passenger_id"]: r["name"] for r in manifest_csv_parse(spark, str(tmp_path)).collect()}
+    assert got == {i: n.replace('""', '"') for i, n in enumerate(names, 1)}

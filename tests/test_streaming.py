@@ -63,3 +63,16 @@ def test_csv_stream_handles_late_headers(spark, tmp_path):
     want = manifest_csv_parse(spark, sf_dir("sf0.01")).toPandas() \
         .sort_values("line_id").reset_index(drop=True)
     frames_equal(got[want.columns.tolist()], want)
+
+
+def test_feed_reads_a_file_and_a_folder_of_files(spark, tmp_path):
+    from steerage.streaming.jobs import feed
+
+    rows = spark.range(20)
+    rows.repartition(3).write.parquet(str(tmp_path / "folder.parquet"))
+    rows.toPandas().to_parquet(str(tmp_path / "file.parquet"))
+    for table in ("folder", "file"):
+        q = feed(spark, str(tmp_path), table, rows.schema).writeStream.format("memory").queryName(table) \
+            .trigger(availableNow=True).start()
+        q.awaitTermination()
+        assert spark.table(table).count() == 20
