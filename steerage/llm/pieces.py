@@ -128,7 +128,9 @@ def _units(data: bytes) -> tuple[Tokenizer, re.Pattern]:
     return bare, re.compile("(?s).+" if any(_MARK in p.lstrip(_MARK) for p in pieces) else f"{_MARK}*[^{_MARK}]+|{_MARK}+")
 
 
-_KNOWN = 1 << 18  # words whose ids a worker remembers
+_KNOWN = 1 << 17  # words whose ids a worker remembers
+_AT_ONCE = 1 << 12  # words that the library encodes in one call; its results are large
+_CHUNK = 1 << 20  # characters that a worker encodes at once, or one longer text
 
 
 def encode_batch(texts: list[str], data: bytes, known: dict[str, tuple[list[int], bool]] | None = None) -> tuple[pa.ListArray, list[bool]]:
@@ -145,9 +147,11 @@ def encode_batch(texts: list[str], data: bytes, known: dict[str, tuple[list[int]
     if len(known) > _KNOWN:
         known.clear()
     new = [w for w in distinct if w not in known]
-    ids = [e.ids for e in bare.encode_batch_fast(new, add_special_tokens=False)]
-    back = bare.decode_batch(ids, skip_special_tokens=False)
-    known.update(zip(new, zip(ids, map(str.__eq__, new, back))))
+    for at in range(0, len(new), _AT_ONCE):
+        some = new[at:at + _AT_ONCE]
+        ids = [e.ids for e in bare.encode_batch_fast(some, add_special_tokens=False)]
+        back = bare.decode_batch(ids, skip_special_tokens=False)
+        known.update(zip(some, zip(ids, map(str.__eq__, some, back))))
     ids, same = zip(*map(known.__getitem__, distinct)) if distinct else ((), ())
 
     taken = pa.array(ids, pa.large_list(pa.int32())).take(words.indices)
@@ -172,7 +176,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", threads:
         known: dict[str, tuple[list[int], bool]] = {}
         for batch in batches:
             at = 0
-            for size in _slices(batch["text"].to_pylist()):
+            for size in _slices(pc.utf8_length(batch["text"]).to_pylist()):
                 part = batch.slice(at, size)
                 at += size
                 ids, back = encode_batch([x or "" for x in part["text"].to_pylist()], model, known)
@@ -184,12 +188,12 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", threads:
     return found.select(*[F.col(f"_row.`{c}`") for c in names], *made)
 
 
-def _slices(texts: list[str | None]) -> Iterator[int]:
-    """Numbers of rows that make up about four million characters each."""
+def _slices(lengths: list[int | None]) -> Iterator[int]:
+    """Numbers of rows that make up about ``_CHUNK`` characters each."""
     rows = size = 0
-    for t in texts:
-        rows, size = rows + 1, size + len(t or "")
-        if size > 4 << 20:
+    for n in lengths:
+        rows, size = rows + 1, size + (n or 0)
+        if size > _CHUNK:
             yield rows
             rows = size = 0
     if rows:
