@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from steerage.llm import decontaminate, disclosure, exact_dedup, hash_ring, languages, ngram_join, pieces, url_rules
+from steerage.llm import decontaminate, disclosure, exact_dedup, hash_ring, languages, ngram_join, pieces, quality, url_rules
 from steerage.llm.main_text import main_text
 
 COLUMNS = "doc_id long, text string, size string, component string"
@@ -102,3 +103,24 @@ def test_main_text():
     page = ("<body class='has-sidebar'><nav><a>Home</a></nav><div class=ad>Buy</div><article><h1>T &amp; U</h1><p>One<br>two <b>three</b>"
             "<p>Short.</p><div id=comments>me too</div></article><footer>(c)</footer>")
     assert main_text(page) == "T & U\n\nOne two three\n\nShort." and main_text("") == ""
+
+
+def test_quality_on_held_out_documents(spark):
+    """Every fourth document has words of an unwanted kind; labels cover the first half of the rows."""
+    r, rows = random.Random(4), []
+    for i in range(600):
+        text = words(100 + i, 40)
+        if i % 4 == 0:
+            for at in r.sample(range(40), 8):
+                text[at] = r.choice(("zork", "zelp", "zumf", "zint"))
+        rows.append((i, " ".join(text), f"site{i % 3}", "a"))
+    rows += [(600, None, "site0", "a"), (601, "", None, None), (None, "plain words", "site1", None), (601, "", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 4 == 0) for i in range(300)] + [(None, True), (5, None)], "doc_id long, bad boolean")
+    model = quality.fit_quality(docs, labels)
+    judged = quality.judge_quality(docs, model, F.col("source"), F.col("lang")).select("row.*", "kept").collect()
+    assert len(judged) == len(rows)
+    held_out = [x for x in judged if x["doc_id"] is not None and 300 <= x["doc_id"] < 600]
+    assert sum(x["kept"] == (x["doc_id"] % 4 != 0) for x in held_out) >= 0.97 * len(held_out)
+    assert all(x["kept"] for x in judged if x["doc_id"] is None or x["doc_id"] >= 600)
+    assert quality.judge_quality(docs.limit(0), model, F.col("source"), F.col("lang")).count() == 0
