@@ -1,39 +1,68 @@
 """Training documents that contain benchmark items, also edited or paraphrased ones.
 
-Rare word n-grams of the items are seeds.  Documents that share a seed with an item are aligned
-with it word by word (Smith-Waterman), and the score tells how much of the item they hold.
+Documents that share enough pairs of neighbouring words with an item are aligned with it word by
+word (Smith-Waterman), and the score tells how much of the item they hold.  How many pairs are enough follows
+from the score, so no document that reaches it is left out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerage.llm.rows import mark_listed, row_key, staged, take_away
+from steerage.llm.rows import row_key, take_away
 from steerage.llm.words import distinct, ngram_hashes, per_text_words
 from steerage.session import table_path
 
-_BITS = 23  # the filter that spares most n-grams the join has 2 ** 23 bits, whatever the benchmark
 _GAP = 1
-
-
-def _ngrams(n: int, keep: list[str], bits=None):
-    """Distinct n-grams of every text; with ``bits``, only those whose bit is set."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words in per_text_words(batches):
-            found = [ngram_hashes(w, n) for w in words]
-            if bits is not None:
-                slots = [(g >> np.uint64(64 - _BITS)).astype(np.int64) for g in found]
-                found = [g[(bits.value[s >> 3] >> (s & 7)) & 1 == 1] for g, s in zip(found, slots)]
-            found = [distinct(g) for g in found]
-            rows = np.repeat(np.arange(len(found)), [len(g) for g in found])
-            yield pa.record_batch({**{c: part[c].take(pa.array(rows)) for c in keep},
-                                   "token": np.concatenate(found).view(np.int64) if found else pa.array([], pa.int64())})
-    return run
+_SLICE = 32 << 20  # characters of the benchmark that tasks hold at a time
+
+
+class _Items(NamedTuple):
+    """Benchmark items, and where their n-grams occur."""
+
+    ids: pa.Array
+    words: list[np.ndarray]
+    sizes: list[int]  # lengths of the n-grams
+    tokens: np.ndarray  # n-grams of all items, sorted
+    owners: np.ndarray  # the item of each
+    least: np.ndarray  # n-grams that a document with the wanted score shares with each item
+
+    @classmethod
+    def of(cls, table: pa.Table, share: float) -> _Items:
+        """An alignment with ``m`` equal words and ``e`` differences scores ``m - e``.  The differences
+        cut the equal words into at most ``e + 1`` runs, which hold at least ``m - e - 1`` pairs of
+        neighbours: one less than the score.  Where a score of 1 will do, single words count.
+        """
+        words = [w for _, found in per_text_words(table.to_batches()) for w in found]
+        scores = [math.ceil(share * len(w)) for w in words]
+        sizes = [2 if score > 1 else 1 for score in scores]
+        grams = [ngram_hashes(w, n) for w, n in zip(words, sizes)]
+        tokens = np.concatenate([np.empty(0, np.uint64), *grams])
+        order = np.argsort(tokens, kind="stable")
+        owners = np.repeat(np.arange(len(words)), [len(g) for g in grams])
+        return cls(table["item_id"].combine_chunks(), words, sorted(set(sizes)), tokens[order], owners[order],
+                   np.array([max(1, score - 1) for score in scores], np.int64))
+
+    def near(self, text: np.ndarray) -> np.ndarray:
+        """Items that share enough n-grams with a text to reach the score."""
+        grams = np.concatenate([np.empty(0, np.uint64), *(ngram_hashes(text, n) for n in self.sizes)])
+        first = np.searchsorted(self.tokens, grams)
+        known = first < len(self.tokens)
+        known[known] = self.tokens[first[known]] == grams[known]
+        grams = distinct(grams[known])
+        first, end = (np.searchsorted(self.tokens, grams, side) for side in ("left", "right"))
+        size = end - first
+        places = np.repeat(end - np.cumsum(size), size) + np.arange(size.sum())
+        items, shared = np.unique(self.owners[places], return_counts=True)
+        return items[shared >= self.least[items]]
 
 
 def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -56,58 +85,45 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int]:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 n: int = 3, share: float = 0.5) -> DataFrame:
+                 share: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     Returns ``_key_id``, ``_key_text``, ``item_id``, ``score`` (aligned score over the item's words, from
-    ``share`` to 1) and the words of the document where the alignment starts and ends.  Of every
-    item's n-grams the rarer half in the documents are seeds, so a document that holds more than half
-    of an item in one piece shares one.  Null and blank texts on either side are in no pair; rows and
-    items that repeat give the same pair once.
+    ``share`` to 1) and the words of the document where the alignment starts and ends.  Every pair
+    with such a score is found.  Null and blank texts on either side are in no pair; rows and
+    items that repeat give the same pair once.  The documents are read once for every
+    ``_SLICE`` characters of the benchmark and never shuffled.
     """
-    spark = docs.sparkSession
     texts = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
     id_type = texts.schema["_key_id"].dataType.simpleString()
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     item_type = items.schema["item_id"].dataType.simpleString()
-    grams = staged(items.mapInArrow(_ngrams(n, ["item_id"]), f"item_id {item_type}, token long").distinct(), "item-ngrams")
-
-    slot = F.shiftrightunsigned("token", 64 - _BITS)
-    bits = np.zeros(1 << (_BITS - 3), np.uint8)
-    for r in grams.groupBy((slot / 8).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(token, {64 - _BITS}) % 8 as int))")).alias("set")).collect():
-        bits[r["at"]] = r["set"]
-    shared = texts.mapInArrow(_ngrams(n, ["_key_id", "_key_text"], spark.sparkContext.broadcast(bits)), f"_key_id {id_type}, _key_text long, token long")
-    shared = staged(shared, "shared-ngrams")
-
-    often = shared.groupBy("token").agg(F.count("*").alias("often"))
-    rank = F.percent_rank().over(Window.partitionBy("item_id").orderBy("often", "token"))
-    seeds = grams.join(often, "token", "left").fillna(0, ["often"]).withColumn("rank", rank).where("rank <= 0.5 and often > 0")
-    seeds = staged(seeds.select("token", "item_id"), "seeds")
-    pairs = shared.join(seeds, "token").select("_key_id", "_key_text", "item_id").distinct()
-    pairs = staged(pairs, "candidates")
-
-    wanted = pairs.join(items.withColumnRenamed("text", "item"), "item_id")
-    some = mark_listed(texts, pairs).where("_listed")
-    match = some["_key_id"].eqNullSafe(wanted["_key_id"]) & (some["_key_text"] == wanted["_key_text"])
-    both = some.join(wanted, match).select(wanted["_key_id"], wanted["_key_text"], "item_id", "text", "item")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = (w for _, words in per_text_words([batch], "item") for w in words)
-            for part, words in per_text_words([batch]):
+
+    def aligned(some: pa.Table) -> DataFrame:
+        held = docs.sparkSession.sparkContext.broadcast(_Items.of(some, share))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = held.value
+            for part, words in per_text_words(batches):
                 found = []
-                for i, (text, item) in enumerate(zip(words, items)):
-                    score, end = align(text, item)
-                    if score and score >= share * len(item):
-                        size = align(text[:end][::-1], item[::-1])[1]
-                        found.append((i, score / len(item), end - size, end))
-                rows, scores, starts, ends = zip(*found) if found else ((), (), (), ())
+                for i, text in enumerate(words):
+                    for k in known.near(text):
+                        item = known.words[k]
+                        score, end = align(text, item)
+                        if score and score >= share * len(item):
+                            size = align(text[:end][::-1], item[::-1])[1]
+                            found.append((i, k, score / len(item), end - size, end))
+                rows, which, scores, starts, ends = zip(*found) if found else ((),) * 5
                 at = pa.array(rows, pa.int64())
                 yield pa.record_batch({
-                    **{c: part[c].take(at) for c in ("_key_id", "_key_text", "item_id")}, "score": pa.array(scores, pa.float64()),
-                    "start_word": pa.array(starts, pa.int64()), "end_word": pa.array(ends, pa.int64())})
+                    **{c: part[c].take(at) for c in ("_key_id", "_key_text")}, "item_id": known.ids.take(pa.array(which, pa.int64())),
+                    "score": pa.array(scores, pa.float64()), "start_word": pa.array(starts, pa.int64()), "end_word": pa.array(ends, pa.int64())})
+
+        return texts.mapInArrow(run, f"_key_id {id_type}, _key_text long, item_id {item_type}, score double, start_word long, end_word long")
 
-    return both.mapInArrow(run, f"_key_id {id_type}, _key_text long, item_id {item_type}, score double, start_word long, end_word long").distinct()
+    slices = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / _SLICE)
+    turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
+    return reduce(DataFrame.unionByName, (aligned(items.where(turn == i).toArrow()) for i in range(slices))).distinct()
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -84,6 +84,19 @@ def test_edited_benchmark_items_are_found(spark):
     assert [(r["_key_id"], r["item_id"], r["start_word"], r["end_word"]) for r in found] == [(1, 1, 50, 71)]
 
 
+def test_heavily_edited_items_are_found_beside_whole_copies(spark):
+    # Made-up items.  In one copy every fourth word differs, in another a word is put in after every
+    # second one; both score exactly half.
+    item = words(9, 40)
+    replaced = [f"new{i}" if i % 4 == 3 else w for i, w in enumerate(item)]
+    filled = [x for i, w in enumerate(item) for x in ([w, f"new{i}"] if i % 2 else [w])]
+    rows = [(1, " ".join(item)), (2, " ".join(replaced)), (3, " ".join(filled)), (4, " ".join(item[:19])), (5, "one short answer")]
+    items = [(1, " ".join(item)), (2, "short"), (3, " ")]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["_key_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (3, 1), (5, 2)]
+
+
 def test_languages(spark):
     rows = [(i, " ".join("".join(random.Random(i * 50 + k).choices(a, k=5)) for k in range(30)), lang)
             for i in range(20) for a, lang in (("abcde", "x"), ("defgh", "y"))] + [(99, "123 !", None), (98, None, "x")]
