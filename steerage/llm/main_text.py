@@ -4,6 +4,7 @@ The standard library's parser streams through a page.  Every block of text becom
 number of characters per tag.  These densities are smoothed over neighbouring lines, and the lines
 above a threshold form the dense clusters.  The element that holds them is the article; its lines
 are the main text, short ones too, except for parts that are named as menus, notices and the like.
+A name does not count where the element encloses the article, as in ``<div class="page has-sidebar">``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,35 +31,66 @@ _APART = frozenset("aside button dialog footer form head header iframe menu nav
 # Words in an element's class, id or role that name something beside the article.
 _NAMED = frozenset("ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr header login menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _ROOTS = frozenset(("html", "body", "main"))
+# Elements that can stand in a page's head; any other one ends it.
+_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+
+
+class _Open(NamedTuple):
+    """An element whose end has not come yet."""
+
+    name: str
+    number: int
+    hidden: bool  # whether it is or lies in an element that never holds an article's text
+    named: tuple[int, ...]  # it and those around it that are named as something beside the article
+    article: int  # the article or main element around it, unless a named one lies between; else 0
 
 
 class _Lines(HTMLParser):
     """Blocks of text outside boilerplate: (text, tags, characters in links, path of element numbers)."""
 
-    def __init__(self):
+    def __init__(self, enclosing: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # name, number, whether it is or lies in boilerplate
+        self.enclosing = enclosing  # elements whose names do not count
+        self.open: list[_Open] = []
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.names: dict[int, frozenset[str]] = {}  # what named article elements are named
+        self.held: Counter = Counter()  # characters outside links by named elements and article
         self.text: list[str] = []
         self.tags = self.linked = self.count = 0
 
     @property
-    def apart(self) -> bool:
-        return bool(self.open) and self.open[-1][2]
+    def around(self) -> _Open:
+        return self.open[-1] if self.open else _Open("", 0, False, (), 0)
+
+    def find_enclosing(self) -> frozenset[int]:
+        """Named elements that enclose the article.
+
+        The article is the largest text, where being in an article element counts tenfold and every
+        name around that element a tenth.  Articles named like it are articles too.
+        """
+        def weight(place):
+            named, article = place
+            return self.held[place] * 10.0 ** (bool(article) - sum(n not in self.names for n in named))
+
+        named, article = max(self.held, key=weight, default=((), 0))
+        alike = {n for n, names in self.names.items() if article in named and names == self.names[article]}
+        return frozenset(named) | alike
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            blocks = tuple(number for name, number, _ in self.open if name in _BLOCKS)
+            blocks = tuple(x.number for x in self.open if x.name in _BLOCKS)
             self.lines.append((text, self.tags, self.linked, blocks))
         self.text, self.tags, self.linked = [], 0, 0
 
     def close_to(self, at: int) -> None:
-        if any(name in _BLOCKS for name, *_ in self.open[at:]):
+        if any(x.name in _BLOCKS for x in self.open[at:]):
             self.flush()
         del self.open[at:]
 
     def handle_starttag(self, tag, attrs):
+        if self.around.name == "head" and tag not in _HEAD:
+            self.close_to(len(self.open) - 1)
         if tag in _BLOCKS:
             names = [name for name, *_ in self.open]
             if "p" in names:  # a paragraph ends where the next block begins
@@ -72,23 +105,36 @@ class _Lines(HTMLParser):
         self.count += 1
         given = dict(attrs)
         named = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", " ".join(given.get(a) or "" for a in ("class", "id", "role"))).lower())
-        apart = self.apart or tag in _APART or "hidden" in given or tag not in _ROOTS and not _NAMED.isdisjoint(named)
-        self.open.append((tag, self.count, apart))
-        if tag in ("article", "main") and not apart:
+        names = _NAMED.intersection(named) if tag not in _ROOTS and self.count not in self.enclosing else frozenset()
+        around, article = self.around, tag in ("article", "main")
+        hidden = around.hidden or tag in _APART or "hidden" in given
+        if article and names and not hidden:
+            self.names[self.count] = names
+        self.open.append(_Open(tag, self.count, hidden, (*around.named, self.count) if names else around.named,
+                               self.count if article else 0 if names else around.article))
+        if article and not hidden and not self.around.named:
             self.articles.add(self.count)
 
     def handle_endtag(self, tag):
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].name == tag:
                 self.close_to(at)
                 break
         self.tags += 1
 
     def handle_data(self, data):
-        if not self.apart:
+        size = len(data.strip())
+        if size and self.around.name == "head":
+            self.close_to(len(self.open) - 1)
+        around = self.around
+        if around.hidden:
+            return
+        linked = any(x.name == "a" for x in self.open)
+        if not linked:
+            self.held[around.named, around.article] += size
+        if not around.named:
             self.text.append(data)
-            if any(name == "a" for name, *_ in self.open):
-                self.linked += len(data.strip())
+            self.linked += size * linked
 
 
 def _dense(lines: list, width: float = 2.0) -> np.ndarray:
@@ -100,16 +146,23 @@ def _dense(lines: list, width: float = 2.0) -> np.ndarray:
     return smooth >= min(density.std() or smooth.max(), smooth.max())
 
 
+def _read(html: str, enclosing: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(enclosing)
+    parser.feed(html)
+    parser.close()
+    parser.flush()
+    return parser
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, two line feeds between them; empty if there is none.
 
     White space within a block is one space, and character references are decoded.  Broken markup
     is read as far as it goes.
     """
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
+    parser = _read(html)
+    if enclosing := parser.find_enclosing():
+        parser = _read(html, enclosing)
     lines = parser.lines
     if not lines:
         return ""

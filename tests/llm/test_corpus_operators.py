@@ -118,6 +118,17 @@ def test_main_text():
     assert main_text(page) == "T & U\n\nOne two three\n\nShort." and main_text("") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='page has-sidebar'><article>{}</article><div class=sidebar>More</div></div>",
+    "<article class='post comments-open'>{}<div id=comments><article class=comment>me too</article></div></article>",
+    "<div id=wrap class=with-sidebar><div class=text>{}</div><div class=sidebar>More</div></div><p>(c)</p>",
+    "<html><head><title>T</title><body><article>{}</article>",
+    "<head><meta charset=utf-8><title>T</title><div>{}</div>",
+])
+def test_names_around_the_article_do_not_hide_it(page):
+    assert main_text(page.format("<p>One two three four five.</p><p>Six seven eight nine.</p>")) == "One two three four five.\n\nSix seven eight nine."
+
+
 def test_quality_on_held_out_documents(spark):
     """Every fourth document has words of an unwanted kind; labels cover the first half of the rows."""
     r, rows = random.Random(4), []
