@@ -172,12 +172,15 @@ def main_text(html: str) -> str:
         for number in path:
             weight[number] += len(text) - linked
     roots = {n for n in parser.articles if weight[n]}
-    if not roots:  # the smallest element that holds nearly all of the dense text
+    marked = bool(roots)
+    if not marked:  # the smallest element that holds nearly all of the dense text
         total = sum(len(text) - linked for text, _, linked, _ in dense)
         roots = {max((n for n, w in weight.items() if w >= 0.9 * total), default=0)}
     kept = [line for line in lines if not roots.isdisjoint(line[3])] if roots != {0} else dense
 
-    # Runs of lines that are nothing but links are menus.
+    if marked:
+        return "\n\n".join(line[0] for line in kept)
+    # Without an article element, runs of lines that are nothing but links are menus.
     links = [linked >= 0.9 * len(text.replace(" ", "")) for text, _, linked, _ in kept]
     run = lambda i: any(all(links[j:j + 3]) and j + 3 <= len(links) for j in range(max(0, i - 2), i + 1))
     return "\n\n".join(line[0] for i, line in enumerate(kept) if not (links[i] and run(i)))

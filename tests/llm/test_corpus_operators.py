@@ -129,6 +129,11 @@ def test_names_around_the_article_do_not_hide_it(page):
     assert main_text(page.format("<p>One two three four five.</p><p>Six seven eight nine.</p>")) == "One two three four five.\n\nSix seven eight nine."
 
 
+def test_lists_of_links_in_an_article_stay():
+    page = "<article><p>One two three four five six.</p><ul><li><a>Source 1</a><li><a>Source 2</a><li><a>Source 3</a></ul></article>"
+    assert main_text(page) == "One two three four five six.\n\nSource 1\n\nSource 2\n\nSource 3"
+
+
 def test_quality_on_held_out_documents(spark):
     """Every fourth document has words of an unwanted kind; labels cover the first half of the rows."""
     r, rows = random.Random(4), []
