@@ -15,7 +15,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerage.llm.rows import staged
+from steerage.llm.rows import mark_listed, staged
 from steerage.session import table_path
 
 # Possessive quantifiers keep the matches of the plain patterns, without backtracking in long runs.
@@ -73,29 +73,40 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*[matches(text, k, p, i, lambda v, k=k: _valid(k, v)) for i, (k, p) in enumerate(PATTERNS.items())]))
 
 
-def revealing_terms(found: DataFrame, texts: DataFrame, reach: int = 40, least: int = 3, disclosure: float = 0.9) -> DataFrame:
+def _once(texts: DataFrame) -> DataFrame:
+    """One row of every text, with its hash as ``_key_text``; only texts with copies are shuffled."""
+    keyed = texts.select("text", F.xxhash64("text").alias("_key_text"))
+    copied = staged(keyed.groupBy("_key_text").agg(F.count("*").alias("rows")).where("rows > 1").select("_key_text"), "copied-texts")
+    marked = mark_listed(keyed, copied)
+    return marked.where("not _listed").unionByName(marked.where("_listed").dropDuplicates(["_key_text"])).drop("_listed")
+
+
+def revealing_terms(texts: DataFrame, reach: int = 40, least: int = 3, disclosure: float = 0.9) -> DataFrame:
     """Terms that disclose a protected value: (term, value, share).
 
-    ``found`` has rows of ``text`` and ``spans``, ``texts`` all texts of the corpus.  A term counts
-    for a value when it stands within ``reach`` characters of it in at least ``least`` different
-    surroundings; copies of one passage are the same surroundings.  ``share`` is PMI(term, value)
-    over the information content of the value, with counts over all documents.
+    ``texts`` has all texts of the corpus as ``text``.  A term counts for a value when it stands
+    within ``reach`` characters of it in at least ``least`` different surroundings; copies of one
+    passage are the same surroundings.  ``share`` is PMI(term, value) over the information content
+    of the value.  All its counts are numbers of different texts, so copies of a text change nothing.
     """
-    around = found.select("text", F.explode("spans").alias("s")).select(F.col("s.value").alias("value"), F.concat(
+    texts = _once(texts)
+    found = texts.withColumn("spans", personal_data(F.col("text"))).where(F.size("spans") > 0)
+    around = found.select("_key_text", "text", F.explode("spans").alias("s")).select("_key_text", F.col("s.value").alias("value"), F.concat(
         F.substr("text", F.greatest(F.lit(1), F.col("s.start") + 1 - reach), F.least(F.col("s.start"), F.lit(reach))), F.lit(" \n "),
         F.substr("text", F.col("s.end") + 1, F.lit(reach))).alias("around"))
-    around = around.groupBy("value", "around").agg(F.lit(1).alias("one"))
-    terms = around.select("value", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    together = terms.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least)
-    together = staged(together.join(around.groupBy("value").agg(F.count("*").alias("with_value")), "value"), "terms")
+    around = staged(around, "surroundings")
+    terms = around.select("_key_text", "value", F.xxhash64("around").alias("place"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(_WORD), F.lit(0)))).alias("term"))
+    together = terms.groupBy("value", "term").agg(F.count_distinct("_key_text").alias("together"), F.count_distinct("place").alias("places"))
+    with_value = around.groupBy("value").agg(F.count_distinct("_key_text").alias("with_value"))
+    together = staged(together.where(F.col("places") >= least).join(with_value, "value"), "terms")
 
     wanted = together.select("term").distinct()
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
     often = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    total = texts.agg(F.count("*").alias("n")).first()["n"]
-    # A term's documents can't be fewer than its surroundings; copies add to the former alone.
-    pmi = F.log(F.col("together") * F.lit(float(total)) / (F.greatest("with_term", "together") * F.col("with_value")))
-    share = pmi / F.log(F.lit(float(total)) / F.col("with_value"))
+    total = F.lit(float(texts.count()))
+    # A word cut by the end of a value can stand in fewer texts as a whole word than next to the value.
+    pmi = F.log(F.col("together") * total / (F.greatest("with_term", "together") * F.col("with_value")))
+    share = F.try_divide(pmi, F.log(total / F.col("with_value")))  # null for a value that is in every text
     return together.join(often, "term").select("term", "value", share.alias("share")).where(F.col("share") >= disclosure)
 
 
@@ -108,7 +119,7 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = texts.withColumn("spans", personal_data(F.col("text")))
-    terms = staged(revealing_terms(found.where(F.size("spans") > 0), texts, **settings), "revealing")
+    terms = staged(revealing_terms(texts, **settings), "revealing")
     by_value = terms.groupBy("value").agg(F.collect_set("term").alias("terms"))
     some = found.where(F.size("spans") > 0).select(F.xxhash64("text").alias("key"), F.explode("spans.value").alias("value"))
     extra = some.join(by_value, "value").select("key", F.explode("terms").alias("term")).groupBy("key").agg(F.array_sort(F.collect_set("term")).alias("terms"))

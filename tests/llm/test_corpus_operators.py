@@ -75,6 +75,14 @@ def test_revealing_terms(spark):
     assert kinds[0] == [("term", "zorblax"), ("email", "a@b.org")] and kinds[20] == []
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    # Made-up people and addresses, as above; one of the documents has many copies.
+    filler = [" ".join(words(i, 30)) for i in range(40)]
+    rows = [(f"{t} zorblax a{'@'}b.org {t[::-1]}" if i < 6 else t,) for i, t in enumerate(filler)]
+    found = disclosure.revealing_terms(spark.createDataFrame(rows + rows[:1] * 50, "text string")).collect()
+    assert [(r["term"], r["value"], round(r["share"], 6)) for r in found] == [("zorblax", "a@b.org", 1.0)]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item, edited = words(5, 20), words(5, 20)
     edited[9:10] = ["new", "words"]
