@@ -131,11 +131,16 @@ class RadixTrie:
         return self._walk(self.root, b"")
 
     def spill(self) -> None:
-        """Move the subtrees under the first fork to disk."""
+        """Move the subtrees under the first fork to disk.
+
+        A single text stays, however long: on disk it would fill the next trie in the same way.
+        """
         node, prefix = self.root, b""
         while len(node.below) == 1 and isinstance(child := next(iter(node.below.values())), _Node) and child.below:
             node = child
             prefix += node.label
+        if len(node.below) == 1 and not node.copies and isinstance(child, _Node):
+            return
         for byte, child in node.below.items():
             if isinstance(child, _Node):
                 spilled = _Spilled()

@@ -41,6 +41,19 @@ def test_trie_merges_and_spills():
     assert len(got) == len(want) and dict(got) == want
 
 
+def test_trie_takes_texts_larger_than_its_memory():
+    long = b"x" * 5000
+    texts = [long, long, long + b"a", long + b"b", b"x", b"", long, long + b"ab", b"y" * 5000]
+    for some in (texts[:2], texts, texts[::-1]):
+        trie = exact_dedup.RadixTrie(memory=4000)
+        for i, text in enumerate(some):
+            trie.add(text, exact_dedup.Copies(b"", i, 1, 1))
+            if trie.full:
+                trie.spill()
+        got = [(t, c.rows) for t, c in trie]
+        assert len(got) == len(set(some)) and dict(got) == Counter(some)
+
+
 def test_exact_copies(docs):
     assert docs.count() - exact_dedup.without_exact_copies(docs).count() == 3
     kept = exact_dedup.without_exact_copies(docs)
