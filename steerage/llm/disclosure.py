@@ -15,7 +15,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerage.llm.rows import mark_listed, staged
+from steerage.llm.rows import staged
 from steerage.session import table_path
 
 # Possessive quantifiers keep the matches of the plain patterns, without backtracking in long runs.
@@ -74,29 +74,51 @@ def personal_data(text: Column) -> Column:
 
 
 def _once(texts: DataFrame) -> DataFrame:
-    """One row of every text, with its hash as ``_key_text``; only texts with copies are shuffled."""
+    """One row of every text, with its hash as ``_key_text``.
+
+    While the list of texts with copies is small enough to broadcast, only those are shuffled.
+    """
     keyed = texts.select("text", F.xxhash64("text").alias("_key_text"))
     copied = staged(keyed.groupBy("_key_text").agg(F.count("*").alias("rows")).where("rows > 1").select("_key_text"), "copied-texts")
-    marked = mark_listed(keyed, copied)
-    return marked.where("not _listed").unionByName(marked.where("_listed").dropDuplicates(["_key_text"])).drop("_listed")
+    single = keyed.join(copied, "_key_text", "left_anti")
+    return single.unionByName(keyed.join(copied, "_key_text", "left_semi").dropDuplicates(["_key_text"]))
+
+
+def _around(text: Column, start: Column, end: Column, reach: int) -> Column:
+    """The whole words within ``reach`` characters of a span.  One character more on either side
+    tells whether the outermost word is cut."""
+    before = F.substr(text, F.greatest(F.lit(1), start - reach), F.least(start, F.lit(reach + 1)))
+    after = F.substr(text, end + 1, F.lit(reach + 1))
+    return F.concat(F.when(start > reach, F.regexp_replace(before, f"^{_WORD}", "")).otherwise(before), F.lit(" \n "),
+                    F.when(F.length(after) > reach, F.regexp_replace(after, f"{_WORD}$", "")).otherwise(after))
+
+
+def _triples(around: Column) -> Column:
+    """Hashes of all runs of three words."""
+    words = F.regexp_extract_all(F.lower(around), F.lit(_WORD), F.lit(0))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - 2)), lambda i: F.xxhash64(F.slice(words, i, 3)))
 
 
-def revealing_terms(texts: DataFrame, reach: int = 40, least: int = 3, disclosure: float = 0.9) -> DataFrame:
+def revealing_terms(texts: DataFrame, reach: int = 250, near: int = 40, least: int = 3, disclosure: float = 0.9) -> DataFrame:
     """Terms that disclose a protected value: (term, value, share).
 
     ``texts`` has all texts of the corpus as ``text``.  A term counts for a value when it stands
-    within ``reach`` characters of it in at least ``least`` different surroundings; copies of one
-    passage are the same surroundings.  ``share`` is PMI(term, value) over the information content
+    within ``reach`` characters of it, enough for a signature of several lines, in at least ``least``
+    different surroundings.  Copies of one passage are the same surroundings, also with a few words
+    changed; within ``near`` characters of the value, any change makes them different.  ``share`` is PMI(term, value) over the information content
     of the value.  All its counts are numbers of different texts, so copies of a text change nothing.
     """
     texts = _once(texts)
     found = texts.withColumn("spans", personal_data(F.col("text"))).where(F.size("spans") > 0)
-    around = found.select("_key_text", "text", F.explode("spans").alias("s")).select("_key_text", F.col("s.value").alias("value"), F.concat(
-        F.substr("text", F.greatest(F.lit(1), F.col("s.start") + 1 - reach), F.least(F.col("s.start"), F.lit(reach))), F.lit(" \n "),
-        F.substr("text", F.col("s.end") + 1, F.lit(reach))).alias("around"))
-    around = staged(around, "surroundings")
-    terms = around.select("_key_text", "value", F.xxhash64("around").alias("place"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    together = terms.groupBy("value", "term").agg(F.count_distinct("_key_text").alias("together"), F.count_distinct("place").alias("places"))
+    spans = found.select("_key_text", "text", F.explode("spans").alias("s"))
+    wide, close = (_around(F.col("text"), F.col("s.start"), F.col("s.end"), n) for n in (reach, near))
+    around = staged(spans.select("_key_text", F.col("s.value").alias("value"), wide.alias("wide"), close.alias("close")).withColumn("triples", _triples(F.col("wide"))), "surroundings")
+    # Passages that differ in a few words mostly have the same lowest and highest triple, others hardly ever.
+    said = lambda c: F.array_distinct(F.regexp_extract_all(F.lower(c), F.lit(_WORD), F.lit(0)))
+    terms = around.select("_key_text", "value", F.array_min("triples").alias("low"), F.array_max("triples").alias("high"), F.xxhash64("close").alias("close"), said("close").alias("next_to"), F.explode(said("wide")).alias("term"))
+    terms = terms.withColumn("close", F.when(F.array_contains("next_to", F.col("term")), F.col("close")))
+    together = terms.groupBy("value", "term").agg(F.count_distinct("_key_text").alias("together"), F.greatest(
+        F.count_distinct("close"), F.least(F.count_distinct("low"), F.count_distinct("high"))).alias("places"))
     with_value = around.groupBy("value").agg(F.count_distinct("_key_text").alias("with_value"))
     together = staged(together.where(F.col("places") >= least).join(with_value, "value"), "terms")
 

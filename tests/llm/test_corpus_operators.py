@@ -96,6 +96,16 @@ def test_copies_do_not_hide_revealing_terms(spark):
     assert [(r["term"], r["value"], round(r["share"], 6)) for r in found] == [("zorblax", "a@b.org", 1.0)]
 
 
+def test_names_in_a_signature_are_found(spark):
+    # Made-up people and addresses: name and address have a job title and a department between them.
+    filler = [" ".join(words(i, 90)) for i in range(40)]
+    sign = f"\nZorblax\nDeputy head of purchasing\nDepartment of roads and bridges\na{'@'}b.org"
+    common = " deputy head of purchasing department roads and bridges"
+    rows = [(t + (sign if i < 6 else common),) for i, t in enumerate(filler)]
+    found = disclosure.revealing_terms(spark.createDataFrame(rows, "text string")).collect()
+    assert [(r["term"], r["value"]) for r in found] == [("zorblax", "a@b.org")]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item, edited = words(5, 20), words(5, 20)
     edited[9:10] = ["new", "words"]
