@@ -47,6 +47,11 @@ _UP = _powers(_STEP, _SEGMENT + 1)
 _DOWN = _powers(pow(_STEP, -1, 1 << 64), _SEGMENT + 1)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _SPACE[data]
+
+
 def _segment_hashes(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of every word in a buffer that cuts no word."""
     solid = ~_SPACE[buf]
