@@ -1,20 +1,11 @@
-"""Forests and boosted trees on Spark ML.
-
-Three boosting variants share ``GBTClassifier``: plain stochastic boosting,
-boosting with column sampling, and boosting bounded by a leaf budget.  Spark
-grows trees level by level, so a budget of L leaves becomes a depth cap of
-ceil(log2 L) with the minimum leaf size enforced per node.  Spark's boosting
-starts from a zero score (not the prior log-odds) and reports
-sigmoid(2 * margin) as the probability; the class rule p1 > 0.5 is the same.
-"""
+"""Forests on Spark ML, and the three kinds of boosted trees."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from steerage.models.base import (
@@ -24,10 +15,7 @@ from steerage.models.base import (
     tree_input,
     with_prediction,
 )
-
-
-def _subset_strategy(column_sample: float) -> str:
-    return "all" if column_sample >= 1.0 else str(float(column_sample))
+from steerage.models.boosting import BoostedTrees
 
 
 @dataclass(frozen=True)
@@ -41,56 +29,33 @@ class FittedTrees:
 
 
 @dataclass(frozen=True)
-class GradientBoosting:
-    """Stochastic gradient-boosted regression trees under log loss."""
+class GradientBoosting(BoostedTrees):
+    """Stochastic gradient boosting: splits are weighed by their rows."""
 
-    rounds: int = 200
-    max_depth: int = 3
-    learning_rate: float = 0.05
     row_subsample: float = 0.9
-    column_sample: float = 1.0
-    min_leaf: int = 1
-    max_bins: int = 32
-    seed: int = 42
-
-    def estimator(self) -> GBTClassifier:
-        """Node-id caching is off: for trees this shallow it costs more than the
-        re-traversal it saves (about a third of fit time here); the residuals'
-        lineage is still checkpointed every ten rounds."""
-        return GBTClassifier(
-            maxIter=self.rounds, maxDepth=self.max_depth, stepSize=self.learning_rate,
-            subsamplingRate=self.row_subsample,
-            featureSubsetStrategy=_subset_strategy(self.column_sample),
-            minInstancesPerNode=self.min_leaf, maxBins=self.max_bins, seed=self.seed,
-            lossType="logistic", cacheNodeIds=False, checkpointInterval=10,
-            predictionCol="_mlpred")
-
-    def fit(self, df: DataFrame, features: Sequence[str], label: str = "survived",
-            id_col: str = "passenger_id") -> FittedTrees:
-        data = tree_input(df.withColumn("label", label_double(label)), features)
-        return FittedTrees(self.estimator().fit(data), tuple(features))
+    min_weight: float = 1.0
+    by_rows: bool = True
 
 
 def column_sampled_boosting(rounds: int = 200, max_depth: int = 4, learning_rate: float = 0.05,
                             row_subsample: float = 0.8, column_sample: float = 1.0,
-                            seed: int = 42) -> GradientBoosting:
-    """Boosting that samples rows per round and columns per split."""
-    return GradientBoosting(rounds=rounds, max_depth=max_depth, learning_rate=learning_rate,
-                            row_subsample=row_subsample, column_sample=column_sample, seed=seed)
+                            seed: int = 42) -> BoostedTrees:
+    """Boosting that draws rows and columns for each tree and holds leaves back by an L2 penalty of 1."""
+    return BoostedTrees(rounds=rounds, max_depth=max_depth, learning_rate=learning_rate,
+                        row_subsample=row_subsample, column_sample=column_sample, min_weight=1.0,
+                        l2=1.0, seed=seed)
 
 
 def leaf_budget_boosting(rounds: int = 100, leaves: int = 31, learning_rate: float = 0.1,
                          min_leaf: int = 20, row_subsample: float = 1.0,
-                         column_sample: float = 1.0, seed: int = 42) -> GradientBoosting:
-    """Boosting whose trees hold at most ``leaves`` leaves of ``min_leaf`` rows or more.
+                         column_sample: float = 1.0, seed: int = 42) -> BoostedTrees:
+    """Boosting whose trees hold at most ``leaves`` leaves of ``min_leaf`` rows or more, at any depth.
 
     Row subsampling stays off: the leaf-budget learner only bags rows when a
     bagging frequency is set, and none is.
     """
-    depth = max(1, math.ceil(math.log2(max(2, leaves))))
-    return GradientBoosting(rounds=rounds, max_depth=depth, learning_rate=learning_rate,
-                            row_subsample=1.0, column_sample=column_sample, min_leaf=min_leaf,
-                            max_bins=255, seed=seed)
+    return BoostedTrees(rounds=rounds, max_depth=None, leaves=leaves, learning_rate=learning_rate,
+                        column_sample=column_sample, min_leaf=min_leaf, max_bins=255, seed=seed)
 
 
 @dataclass(frozen=True)

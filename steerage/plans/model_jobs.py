@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage import presets as P
+from steerage.models.boosting import BoostedTrees
 from steerage.models.ensemble import SoftVote
 from steerage.models.extra_trees import ExtraTrees
 from steerage.models.knn import ApproxNearest, KNearest
@@ -41,11 +42,11 @@ def gradient_boosting(**kw) -> GradientBoosting:
     return GradientBoosting(**{**P.GRADIENT_BOOSTING, **kw}, seed=P.SEED)
 
 
-def column_sampled(**kw) -> GradientBoosting:
+def column_sampled(**kw) -> BoostedTrees:
     return column_sampled_boosting(**{**P.COLUMN_SAMPLED_BOOSTING, **kw}, seed=P.SEED)
 
 
-def leaf_budget(**kw) -> GradientBoosting:
+def leaf_budget(**kw) -> BoostedTrees:
     return leaf_budget_boosting(**{**P.LEAF_BUDGET_BOOSTING, **kw}, seed=P.SEED)
 
 
@@ -69,8 +70,8 @@ def knn() -> KNearest:
     return KNearest(k=P.KNN_K, seed=P.SEED)
 
 
-def boosted_ensemble(tuned_column: GradientBoosting | None = None,
-                     tuned_leaf: GradientBoosting | None = None) -> SoftVote:
+def boosted_ensemble(tuned_column: BoostedTrees | None = None,
+                     tuned_leaf: BoostedTrees | None = None) -> SoftVote:
     """Column-sampled and leaf-budget boosting, plain boosting and the forest."""
     return SoftVote.of([("column_sampled", tuned_column or column_sampled()),
                         ("leaf_budget", tuned_leaf or leaf_budget()),
