@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerage.llm.rows import staged
+from steerage.llm.rows import row_key, staged, take_away
 from steerage.llm.words import distinct, mix, per_text_words
 from steerage.session import table_path
 
@@ -107,14 +107,15 @@ def _shrunk(sites: DataFrame, by: list[str], toward: Column) -> DataFrame:
     return sites.select(*by, ((F.col("s") + weight * toward) / (F.col("n") + weight)).alias("share"))
 
 
-def judge_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column, text_col: str = "text") -> DataFrame:
-    """``docs`` as a struct ``row``, with ``evidence``, ``site_share``, ``p_bad`` and ``kept``.
+def judge_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column, text_col: str = "text",
+                  carry: list[Column] | None = None) -> DataFrame:
+    """``docs`` (or the columns ``carry`` of it) as a struct ``row``, with ``evidence``, ``site_share``, ``p_bad`` and ``kept``.
 
     ``evidence`` is the document's own log-likelihood ratio, ``site_share`` the expected share of
     unwanted documents on its path.  Null hosts and paths count as one site each; null and empty
     texts have the evidence of a text without words.  Every row gets its own result.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"),
+    rows = docs.select(F.struct(*carry or "*").alias("row"), F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"),
                        F.col(text_col).alias("text"))
     marked, ratios = model.marked, model.ratios
 
@@ -141,7 +142,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
     return found.select("row", "evidence", F.col("share").alias("site_share"), p_bad.alias("p_bad"), (p_bad < 0.5).alias("kept"))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, carry: list[Column] | None = None) -> DataFrame:
     """``judge_quality`` for tables of documents and labels (quality, toxic).
 
     The host is the part of ``source`` before a slash, and the path its next part.  In a source
@@ -150,7 +151,17 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     model = fit_quality(docs, labels.select("doc_id", bad.alias("bad")))
     path = F.coalesce(F.nullif(F.regexp_extract("source", "^[^/]*/([^/]+)", 1), F.lit("")), F.col("lang"))
-    return judge_quality(docs, model, F.regexp_extract("source", "^[^/]*", 0), path)
+    return judge_quality(docs, model, F.regexp_extract("source", "^[^/]*", 0), path, carry=carry)
+
+
+def without_unwanted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that the quality model rejects.
+
+    Verdicts are worked out and joined without the texts.  Of rows that repeat an id and text on several
+    sites, all stay if one is kept.
+    """
+    found = judge_documents(docs, labels, row_key("doc_id", "text")).groupBy("row._key_id", "row._key_text").agg(F.bool_or("kept").alias("kept"))
+    return take_away(docs, found.where("not kept").withColumn("_once", F.lit(False)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
