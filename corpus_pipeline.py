@@ -15,7 +15,7 @@ from steerage.session import table_path
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model keeps."""
-    return quality.judge_documents(docs, spark.read.parquet(table_path(sf_dir, "labels"))).where("kept").select("row.*")
+    return quality.without_unwanted(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
