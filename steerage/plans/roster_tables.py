@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage import presets as P
+from steerage.functions import surname
 from steerage.operators import groups as G
 from steerage.operators.encode import align_columns, fit_vocabulary, one_hot_columns
 from steerage.operators.impute import approx_median
+from steerage.operators.parties import travel_parties as find_parties
+from steerage.operators.profile import feature_shift, outcome_by_level
 from steerage.operators.roster import labelled_rows, load_roster, unlabelled_rows
 from steerage.operators.standardize import fit_standardizer
 from steerage.operators.titles import lookup_literal, map_column
@@ -257,3 +260,22 @@ def passenger_quarantine(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "passenger-quarantine")
     report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def travel_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Party of every passenger by shared and consecutive tickets."""
+    return find_parties(load_roster(spark, root), surname("name"))
+
+
+def survival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Survival by sex, class, title, deck, port, family size and age group."""
+    factors = {"sex": "sex", "pclass": "pclass", "title_class": "title_class", "deck": "deck", "embarked": "embarked_filled",
+               "family_bin": "family_bin", "age_bin": "age_bin"}
+    rows = _enriched(spark, root).where("survived is not null or not is_train")
+    return outcome_by_level(rows, {name: F.col(c) for name, c in factors.items()}, F.col("is_train"))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Shift of every ticket feature between labelled and unlabelled passengers."""
+    rows = features_ticket(spark, root).where("survived is not null or not is_train")
+    return feature_shift(rows, P.TICKET_FEATURES, F.col("is_train"))
