@@ -39,6 +39,10 @@ class BoostedTrees:
 
     ``by_rows`` weighs the two sides of a split by their rows, as in classic gradient boosting; otherwise
     they are weighed by curvature.  ``column_sample`` draws features for each tree.
+
+    With ``average`` the trees are a forest instead: each learns the labels themselves, and ``p1`` is their
+    mean.  ``node_features`` draws so many features for each node, among those that vary there;
+    ``bootstrap`` draws rows with replacement, and ``random_cuts`` draws one cut for each feature, by rank.
     """
 
     rounds: int = 200
@@ -52,6 +56,10 @@ class BoostedTrees:
     l2: float = 0.0
     by_rows: bool = False
     max_bins: int = 64
+    average: bool = False
+    node_features: int | None = None
+    bootstrap: bool = False
+    random_cuts: bool = False
     seed: int = 42
 
     def fit(self, df: DataFrame, features: Sequence[str], label: str = "survived", id_col: str = "passenger_id") -> "FittedBoosting":
@@ -114,7 +122,7 @@ class Tree:
             whole = self.sums.pop(node)
             new |= {child: whole - new[pair[1 - i]] for i, child in enumerate(pair) if child not in new}
         self.sums |= new
-        found = best_splits(np.stack([self.sums[n] for n in self.waiting], 1), counts, self.spec, turn)
+        found = best_splits(np.stack([self.sums[n] for n in self.waiting], 1), counts, self.spec, turn, self.waiting)
         for node, gain, *split in zip(self.waiting, *(x.tolist() for x in found)):
             self.gain[node], self.found[node] = gain, split
         self.waiting, self.asked = [], []
@@ -164,7 +172,8 @@ class Tree:
         """Give every leaf its value, and drop nodes that no row reaches."""
         pull, bend = sums / _UNIT
         size = bend + self.spec.l2
-        value = np.where(size > 1e-12, self.spec.learning_rate * pull / np.maximum(size, 1e-12), 0.0)
+        rate = 1 / self.spec.rounds if self.spec.average else self.spec.learning_rate
+        value = np.where(size > 1e-12, rate * pull / np.maximum(size, 1e-12), 0.0)
         old = [0]
         for node in old:
             old += [child for child in self.next[node] if child != node]
@@ -186,12 +195,15 @@ class Tree:
         return at
 
 
-def _drawn(keys: np.ndarray, seed: int, turn: int, share: float) -> np.ndarray:
-    """Which rows take part in a round; this depends on their keys alone."""
+def _chance(keys: np.ndarray, seed: int, turn: int) -> np.ndarray:
+    """A number from 0 to 1 for every row in a round; it depends on the row's key alone."""
     x = keys ^ np.uint64((seed * 1_000_003 + turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x >> np.uint64(11)) < np.uint64(int(share * (1 << 53)))
+    return (x >> np.uint64(11)) / float(1 << 53)
+
+
+_COPIES = np.cumsum([np.exp(-1) / np.prod(range(1, i + 1)) for i in range(9)])  # chance of up to i copies in a bootstrap sample
 
 
 class _Sample:
@@ -200,11 +212,18 @@ class _Sample:
     def __init__(self, model: _Model, turn: int, bins: np.ndarray, label: np.ndarray, fold: np.ndarray, keys: np.ndarray, score: np.ndarray):
         used = fold != model.left_out if model.left_out >= 0 else np.ones(len(fold), bool)
         if model.spec.row_subsample < 1:
-            used &= _drawn(keys, model.spec.seed, turn, model.spec.row_subsample)
+            used &= _chance(keys, model.spec.seed, turn) < model.spec.row_subsample
+        if model.spec.bootstrap:
+            copies = np.searchsorted(_COPIES, _chance(keys, model.spec.seed, turn))
+            used &= copies > 0
         used = np.flatnonzero(used)
-        p = 1 / (1 + np.exp(-score[used]))
         self.bins, self.spec = bins[:, used].astype(np.int64), model.spec
-        self.pull, self.bend = np.rint((label[used] - p) * _UNIT), np.rint(p * (1 - p) * _UNIT)
+        if model.spec.average:
+            self.bend = (copies[used] if model.spec.bootstrap else np.ones(len(used))) * _UNIT
+            self.pull = label[used] * self.bend
+        else:
+            p = 1 / (1 + np.exp(-score[used]))
+            self.pull, self.bend = np.rint((label[used] - p) * _UNIT), np.rint(p * (1 - p) * _UNIT)
         self.at = np.zeros(len(used), np.int64)
 
     def histograms(self, tree: Tree, counts: np.ndarray) -> np.ndarray:
@@ -235,7 +254,7 @@ class _Sample:
         return np.stack([np.bincount(leaf, w, len(tree.leaf)) for w in (self.pull, self.bend)])
 
 
-def best_splits(sums: np.ndarray, counts: np.ndarray, spec: BoostedTrees, turn: int) -> tuple[np.ndarray, ...]:
+def best_splits(sums: np.ndarray, counts: np.ndarray, spec: BoostedTrees, turn: int, nodes: Sequence[int]) -> tuple[np.ndarray, ...]:
     """Largest gain of every node, its feature, the last bin that goes left, and which side is lighter."""
     feature, ends = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts)
     before = np.pad(np.cumsum(sums, axis=2), ((0, 0), (0, 0), (1, 0)))
@@ -252,6 +271,9 @@ def best_splits(sums: np.ndarray, counts: np.ndarray, spec: BoostedTrees, turn:
     if spec.min_leaf > 1:
         good &= (left[2] >= spec.min_leaf) & (right[2] >= spec.min_leaf)
 
+    if spec.node_features:
+        good &= _drawn_cuts(sums[1] > 0, counts, spec, turn, nodes)
+
     def worth(side: np.ndarray) -> np.ndarray:
         return side[0] ** 2 / np.maximum(side[1] + spec.l2, 1e-12)
 
@@ -260,6 +282,19 @@ def best_splits(sums: np.ndarray, counts: np.ndarray, spec: BoostedTrees, turn:
     return gain[node, best], feature[best], best - (ends - counts)[feature[best]], (right[1] < left[1])[node, best].astype(np.int64)
 
 
+def _drawn_cuts(held: np.ndarray, counts: np.ndarray, spec: BoostedTrees, turn: int, nodes: Sequence[int]) -> np.ndarray:
+    """Which cuts every node may choose from; ``held`` tells which bins have rows there."""
+    starts, place = np.cumsum(counts) - counts, np.arange(held.shape[1])
+    low = np.minimum.reduceat(np.where(held, place, len(place)), starts, axis=1)
+    high = np.maximum.reduceat(np.where(held, place, -1), starts, axis=1)
+    luck = np.random.default_rng([spec.seed, turn]).random((2, 2 << spec.max_depth, len(counts)))[:, list(nodes)]
+    order = np.where(low < high, luck[0], 2.0).argsort(axis=1).argsort(axis=1)
+    drawn = np.repeat((order < spec.node_features) & (low < high), counts, axis=1)
+    if spec.random_cuts:
+        drawn &= place == np.repeat(low + (luck[1] * (high - low)).astype(np.int64), counts, axis=1)
+    return drawn
+
+
 def _tree_rows(model: _Model) -> pa.RecordBatch:
     """The trees as rows of ``TREE_COLUMNS``."""
     parts = [np.column_stack([np.full(len(t.feature), i), np.arange(len(t.feature)), t.feature, t.cut, t.next]) for i, t in enumerate(model.trees)]
@@ -429,7 +464,8 @@ def _trained(specs: Sequence[BoostedTrees], folds: Sequence[int], blocks: _Block
     for i, (spec, left_out) in enumerate(zip(specs, folds)):
         seen = known[known["fold"] != left_out] if left_out >= 0 else known
         n, ones = int(seen["n"].sum()), int(seen["ones"].sum())
-        models.append(_Model(i, spec, left_out, float(np.log((ones + 1e-9) / (n - ones + 1e-9))) if n else 0.0))
+        start = -0.5 if spec.average else float(np.log((ones + 1e-9) / (n - ones + 1e-9))) if n else 0.0
+        models.append(_Model(i, spec, left_out, start))
     train = _train_in_tasks if blocks.rows <= TASK_ROWS else _train_over_rows
     return train(models, blocks, stops), models
 
@@ -440,7 +476,7 @@ def fit_models(specs: Sequence[BoostedTrees], df: DataFrame, features: Sequence[
     blocks = _Blocks(df, features, label, fold, id_col, max(s.max_bins for s in specs))
     trees, models = _trained(specs, left_out or [-1] * len(specs), blocks)
     trees = trees.toPandas()
-    return [FittedBoosting(tuple(features), blocks.bins, m.start, trees[trees["model"] == m.number].drop(columns="model")) for m in models]
+    return [FittedBoosting(tuple(features), blocks.bins, m.start, trees[trees["model"] == m.number].drop(columns="model"), m.spec.average) for m in models]
 
 
 def fold_accuracies(specs: Sequence[BoostedTrees], df: DataFrame, features: Sequence[str], label: str, fold: str, id_col: str, k: int) -> list[list[float]]:
@@ -450,13 +486,17 @@ def fold_accuracies(specs: Sequence[BoostedTrees], df: DataFrame, features: Sequ
     """
     blocks = _Blocks(df, features, label, fold, id_col, max(s.max_bins for s in specs))
     groups = {}
+
+    def kind(spec: BoostedTrees) -> BoostedTrees:
+        return spec if spec.average else replace(spec, rounds=0)
+
     for spec in specs:
-        groups.setdefault(replace(spec, rounds=0), set()).add(spec.rounds)
+        groups.setdefault(kind(spec), set()).add(spec.rounds)
     alike = [replace(s, rounds=max(r)) for s, r in groups.items()]
     scores, _ = _trained([s for s in alike for _ in range(k)], list(range(k)) * len(alike), blocks, sorted({s.rounds for s in specs}))
     found = {(r["model"], r["rounds"]): r["correct"] / r["n_rows"] if r["n_rows"] else 0.0 for r in scores.collect()}
-    place = {replace(s, rounds=0): i * k for i, s in enumerate(alike)}
-    return [[found[place[replace(s, rounds=0)] + i, s.rounds] for i in range(k)] for s in specs]
+    place = {kind(s): i * k for i, s in enumerate(alike)}
+    return [[found[place[kind(s)] + i, s.rounds] for i in range(k)] for s in specs]
 
 
 @dataclass(frozen=True)
@@ -467,6 +507,7 @@ class FittedBoosting:
     bins: Bins
     start: float
     trees: pd.DataFrame
+    average: bool = False
 
     def _score(self):
         """A function from a frame of feature values to log-odds."""
@@ -491,10 +532,11 @@ class FittedBoosting:
         return score
 
     def transform(self, df: DataFrame) -> DataFrame:
-        score = self._score()
+        score, average = self._score(), self.average
 
         @F.pandas_udf("double")
         def chance(rows: pd.DataFrame) -> pd.Series:
-            return pd.Series(1 / (1 + np.exp(-score(rows.to_numpy(np.float64)))))
+            found = score(rows.to_numpy(np.float64))
+            return pd.Series(np.clip(found + 0.5, 0, 1) if average else 1 / (1 + np.exp(-found)))
 
         return with_prediction(df, chance(F.struct(*[_value(c).alias(f"f{i}") for i, c in enumerate(self.features)])))

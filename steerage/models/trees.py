@@ -58,6 +58,18 @@ def leaf_budget_boosting(rounds: int = 100, leaves: int = 31, learning_rate: flo
                         column_sample=column_sample, min_leaf=min_leaf, max_bins=255, seed=seed)
 
 
+def bagged_forest(trees: int = 400, max_depth: int = 6, min_leaf: int = 3, node_features: int = 5, seed: int = 42) -> BoostedTrees:
+    """A random forest that is trained together with other models: bootstrapped rows, best cuts."""
+    return BoostedTrees(rounds=trees, max_depth=max_depth, min_leaf=min_leaf, average=True, bootstrap=True,
+                        node_features=node_features, seed=seed)
+
+
+def random_cut_forest(trees: int = 400, max_depth: int = 7, min_leaf: int = 3, node_features: int = 5, seed: int = 42) -> BoostedTrees:
+    """Extremely randomized trees: all rows, one random cut for each drawn feature."""
+    return BoostedTrees(rounds=trees, max_depth=max_depth, min_leaf=min_leaf, average=True, random_cuts=True,
+                        node_features=node_features, seed=seed)
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """Bootstrapped Gini trees with square-root feature sampling."""

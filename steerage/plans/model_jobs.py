@@ -8,6 +8,7 @@ per job, so every fit reads a short lineage.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 from steerage import presets as P
 from steerage.models.boosting import BoostedTrees
 from steerage.models.ensemble import SoftVote
-from steerage.models.extra_trees import ExtraTrees
 from steerage.models.knn import ApproxNearest, KNearest
 from steerage.models.linear import KernelSVM, LogisticL2
 from steerage.models.trees import (
     GradientBoosting,
-    RandomForest,
+    bagged_forest,
     column_sampled_boosting,
     leaf_budget_boosting,
+    random_cut_forest,
 )
 from steerage.operators.folds import stratified_folds as assign_folds
 from steerage.operators.groups import leave_one_out_override
@@ -50,12 +51,12 @@ def leaf_budget(**kw) -> BoostedTrees:
     return leaf_budget_boosting(**{**P.LEAF_BUDGET_BOOSTING, **kw}, seed=P.SEED)
 
 
-def random_forest() -> RandomForest:
-    return RandomForest(**P.RANDOM_FOREST, seed=P.SEED)
+def random_forest() -> BoostedTrees:
+    return bagged_forest(**P.RANDOM_FOREST, seed=P.SEED)
 
 
-def extra_trees() -> ExtraTrees:
-    return ExtraTrees(**P.EXTRA_TREES, seed=P.SEED)
+def extra_trees() -> BoostedTrees:
+    return random_cut_forest(**P.EXTRA_TREES, seed=P.SEED)
 
 
 def logistic() -> LogisticL2:
@@ -179,7 +180,8 @@ def group_rule_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def binned_models() -> list[tuple[str, object]]:
-    return [("logistic_regression", logistic()), ("kernel_svm", kernel_svm()),
+    """Models compared by accuracy, which needs no calibrated probabilities."""
+    return [("logistic_regression", logistic()), ("kernel_svm", replace(kernel_svm(), calibration_folds=0)),
             ("knn", knn()), ("random_forest", random_forest()),
             ("extra_trees", extra_trees()), ("gradient_boosting", gradient_boosting())]
 

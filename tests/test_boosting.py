@@ -11,7 +11,7 @@ import pytest
 from steerage import presets as P
 from steerage.models import boosting
 from steerage.models.boosting import BoostedTrees
-from steerage.models.trees import GradientBoosting, leaf_budget_boosting
+from steerage.models.trees import GradientBoosting, bagged_forest, leaf_budget_boosting, random_cut_forest
 from steerage.plans import model_jobs as M
 from steerage.plans.validation import grid_search
 from tests.conftest import sf_dir
@@ -67,10 +67,10 @@ def test_best_first_takes_the_largest_gains():
 
 
 def test_rows_spread_over_tasks_give_the_same_trees(rows, monkeypatch):
-    specs = [GradientBoosting(rounds=3), leaf_budget_boosting(rounds=2, leaves=6), BoostedTrees(rounds=3, max_depth=3, row_subsample=0.8, column_sample=0.5, l2=1.0)]
+    specs = [GradientBoosting(rounds=3), bagged_forest(trees=3), random_cut_forest(trees=3), leaf_budget_boosting(rounds=2, leaves=6), BoostedTrees(rounds=3, max_depth=3, row_subsample=0.8, column_sample=0.5, l2=1.0)]
 
     def results():
-        models = boosting.fit_models(specs, rows, P.TICKET_FEATURES, "survived", "fold", "passenger_id", [-1, 2, 0])
+        models = boosting.fit_models(specs, rows, P.TICKET_FEATURES, "survived", "fold", "passenger_id", [-1, 1, 3, 2, 0])
         return [m.trees.reset_index(drop=True) for m in models], boosting.fold_accuracies(specs[:1], rows, P.TICKET_FEATURES, "survived", "fold", "passenger_id", 2)
 
     monkeypatch.setattr(boosting, "KEEP_EVERY", 2)
@@ -89,3 +89,12 @@ def test_grid_scores_equal_single_fits(rows):
         out = boosting.fit_models([spec], rows, P.TICKET_FEATURES, "survived", "fold", "passenger_id", [i])[0].transform(rows.where(f"fold = {i}"))
         scores.append(out.selectExpr("avg(int(prediction = survived))").first()[0])
     assert math.isclose(table[1].mean_accuracy, sum(scores) / 5, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("make", [bagged_forest, random_cut_forest])
+def test_forests_average_labels_and_beat_the_majority(rows, make):
+    train, test = rows.where("fold != 0"), rows.where("fold = 0")
+    model = make(trees=40).fit(train, P.TICKET_FEATURES)
+    assert leaves(model).max() <= 128 and model.trees.groupby("tree").size().shape == (40,) and model.trees["value"].between(0, 1 / 40 + 1e-9).all()
+    right, share, low, high = model.transform(test).selectExpr("avg(int(prediction = survived))", "avg(survived)", "min(p1)", "max(p1)").first()
+    assert right > max(share, 1 - share) and 0 <= low < high <= 1
