@@ -27,7 +27,6 @@ from steerage.session import table_path
 
 _SLOTS = 1 << 18  # counters of n-gram frequency: rough for rare n-grams, sharp for common ones
 _HOT = 1 << 20  # sets with one n-gram that a task takes; more are split
-_PARTS = 16  # parts of the hash range whose sizes the suffix filter compares
 
 
 def _slots(tokens: np.ndarray) -> np.ndarray:
@@ -40,6 +39,26 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
                      for s in sets], np.uint64).view(np.int64)
 
 
+def _parities(members: np.ndarray) -> np.ndarray:
+    """Whether the number of members is odd in each part of the hash range, as bits.
+
+    Two sets differ in at least as many members as these bits do.  There are about as many parts as
+    members: a power of two, so that halves can be folded together to compare sets of other sizes.
+    """
+    parts = max(64, 1 << len(members).bit_length())
+    odd = np.bincount((members & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _differing(a: Column, b: Column) -> Column:
+    """Differing bits of two results of ``_parities``, the longer one folded once; 0 if it is longer still."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    half = lambda x: F.zip_with(F.slice(x, 1, F.shiftright(F.size(x), 1)), F.slice(x, F.shiftright(F.size(x), 1) + 1, F.shiftright(F.size(x), 1)), xor)
+    x, y = F.when(F.size(a) > F.size(b), half(a)).otherwise(a), F.when(F.size(b) > F.size(a), half(b)).otherwise(b)
+    bits = F.aggregate(F.zip_with(x, y, xor), F.lit(0), lambda n, z: n + F.bit_count(z))
+    return F.when(F.size(x) == F.size(y), bits).otherwise(0)
+
+
 def _describe(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(_SLOTS, np.int64)
@@ -49,11 +68,10 @@ def _describe(n: int):
             if sets:
                 seen += np.bincount(_slots(np.concatenate(sets)), minlength=_SLOTS)
             sizes = np.array([len(s) for s in sets], np.int64)
-            parts = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=_PARTS).astype(np.int32) for s in sets]
             yield pa.record_batch({
                 "_key_id": part["_key_id"], "_key_text": part["_key_text"], "size": sizes,
                 "set_id": pa.array(_set_ids(sets), mask=sizes == 0),
-                "parts": pa.array(parts, pa.list_(pa.int32())),
+                "odd": pa.array([_parities(s) for s in sets], pa.list_(pa.int64())),
                 "slot": pa.nulls(len(sets), pa.int32()), "amount": pa.nulls(len(sets), pa.int64())})
             nothing = part
         if nothing is not None:
@@ -62,7 +80,7 @@ def _describe(n: int):
                 some = used[at:at + (1 << 16)]
                 empty = {c: pa.nulls(len(some), t) for c, t in (
                     ("_key_id", nothing["_key_id"].type), ("_key_text", pa.int64()), ("size", pa.int64()),
-                    ("set_id", pa.int64()), ("parts", pa.list_(pa.int32())))}
+                    ("set_id", pa.int64()), ("odd", pa.list_(pa.int64())))}
                 yield pa.record_batch({**empty, "slot": some.astype(np.int32), "amount": seen[some]})
     return run
 
@@ -124,7 +142,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
     id_type = texts.schema["_key_id"].dataType.simpleString()
     described = staged(texts.mapInArrow(
-        _describe(n), f"_key_id {id_type}, _key_text long, size long, set_id long, parts array<int>, slot int, amount long"), "sets")
+        _describe(n), f"_key_id {id_type}, _key_text long, size long, set_id long, odd array<long>, slot int, amount long"), "sets")
     rows = described.where("slot is null")
     frequency = spark.sparkContext.broadcast(counters(described.where("slot is not null"), "slot", "amount", _SLOTS))
 
@@ -146,15 +164,15 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct(F.col("_key_id").isNull().alias("without"), "_key_id", "_key_text")).alias("row"),
-        F.first("parts").alias("parts"), F.first("size").alias("size"), F.count("*").alias("copies"))
+        F.first("odd").alias("odd"), F.first("size").alias("size"), F.count("*").alias("copies"))
     sets = staged(sets, "set-rows")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar enough; each pair is looked at once."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        side = lambda x: sets.select(F.col("set_id").alias(x), F.col("parts").alias(f"parts_{x}"), F.col("size").alias(f"size_{x}"))
+        side = lambda x: sets.select(F.col("set_id").alias(x), F.col("odd").alias(f"odd_{x}"), F.col("size").alias(f"size_{x}"))
         pairs = pairs.join(side("a"), "a").join(side("b"), "b")
-        most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+        most = F.shiftright(F.col("size_a") + F.col("size_b") - _differing(F.col("odd_a"), F.col("odd_b")), 1)
         pairs = staged(pairs.where(_alike(most, F.col("size_a"), F.col("size_b"), percent)).select("a", "b", "size_a", "size_b"), "pairs")
         needed = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
         needed = staged(needed.join(sets, "set_id").select("row._key_id", "row._key_text"), "needed")
@@ -173,15 +191,18 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("component", F.coalesce("component", "set_id"))
     split = placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("token")
     placed = staged(placed.join(split, "token", "left_semi"), "split-prefixes")
-    groups = placed.groupBy("token", "component").agg(
-        F.count("*").alias("rows"), F.max("left").alias("left"), F.min("size").alias("size"))
-    other = groups.select("token", F.col("component").alias("c_component"), F.col("rows").alias("c_rows"),
-                          F.col("left").alias("c_left"), F.col("size").alias("c_size"))
-    meets = groups.join(other, "token").where("struct(rows, component) < struct(c_rows, c_component)").where(may_link(groups))
-    few = placed.join(meets.select("token", "component", "c_component"), ["token", "component"])
-    few = few.select("token", F.col("c_component").alias("component"), F.col("set_id").alias("c_id"),
-                     F.col("size").alias("c_size"), F.col("left").alias("c_left"))
-    across = few.join(placed, ["token", "component"]).where(may_link(placed)).select(F.col("set_id").alias("a"), F.col("c_id").alias("b"))
+    # Sizes and positions that may link are paired up first: their number does not grow with the rows.
+    kinds = placed.groupBy("token", "size", "left").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    other = kinds.select("token", *[F.col(c).alias(f"c_{c}") for c in ("size", "left", "lo", "hi")])
+    fits = kinds.join(other, "token").where("struct(size, left) <= struct(c_size, c_left)").where(may_link(kinds))
+    fits = fits.where("least(lo, c_lo) != greatest(hi, c_hi)").select("token", "size", "left", "c_size", "c_left")
+    fits = staged(fits, "fitting-places")
+    place = ["token", "size", "left", "c_size", "c_left"]
+    one = placed.join(fits, place[:3]).select(*place, "component", F.col("set_id").alias("a"))
+    two = placed.select("token", F.col("size").alias("c_size"), F.col("left").alias("c_left"), F.col("component").alias("c_component"), F.col("set_id").alias("b"))
+    two = two.join(fits, ["token", "c_size", "c_left"]).select(*place, "c_component", "b")
+    meets = one.select(*place, "component").distinct().join(two.select(*place, "c_component").distinct(), place).where("component != c_component")
+    across = meets.join(one, [*place, "component"]).join(two, [*place, "c_component"]).select("a", "b")
     last = staged(connected_components(links.unionByName(verified(across))), "components")
 
     # Only sets with several rows or with links need a look-up; other rows are their own class.
