@@ -22,6 +22,7 @@ from steerage.llm.words import distinct, ngram_hashes, per_text_words
 from steerage.session import table_path
 
 _GAP = 1
+_SHORT = 8  # items of fewer words count only in full: parts of them are everyday phrases
 _SLICE = 32 << 20  # characters of the benchmark that tasks hold at a time
 
 
@@ -33,6 +34,7 @@ class _Items(NamedTuple):
     sizes: list[int]  # lengths of the n-grams
     tokens: np.ndarray  # n-grams of all items, sorted
     owners: np.ndarray  # the item of each
+    scores: list[int]  # the score that a document needs for each item
     least: np.ndarray  # n-grams that a document with the wanted score shares with each item
 
     @classmethod
@@ -42,13 +44,13 @@ class _Items(NamedTuple):
         neighbours: one less than the score.  Where a score of 1 will do, single words count.
         """
         words = [w for _, found in per_text_words(table.to_batches()) for w in found]
-        scores = [math.ceil(share * len(w)) for w in words]
+        scores = [math.ceil(share * len(w)) if len(w) >= _SHORT else len(w) for w in words]
         sizes = [2 if score > 1 else 1 for score in scores]
         grams = [ngram_hashes(w, n) for w, n in zip(words, sizes)]
         tokens = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(tokens, kind="stable")
         owners = np.repeat(np.arange(len(words)), [len(g) for g in grams])
-        return cls(table["item_id"].combine_chunks(), words, sorted(set(sizes)), tokens[order], owners[order],
+        return cls(table["item_id"].combine_chunks(), words, sorted(set(sizes)), tokens[order], owners[order], scores,
                    np.array([max(1, score - 1) for score in scores], np.int64))
 
     def near(self, text: np.ndarray) -> np.ndarray:
@@ -90,7 +92,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Returns ``_key_id``, ``_key_text``, ``item_id``, ``score`` (aligned score over the item's words, from
     ``share`` to 1) and the words of the document where the alignment starts and ends.  Every pair
-    with such a score is found.  Null and blank texts on either side are in no pair; rows and
+    with such a score is found; items of fewer than ``_SHORT`` words must be there in full.  Null and blank texts on either side are in no pair; rows and
     items that repeat give the same pair once.  The documents are read once for every
     ``_SLICE`` characters of the benchmark and never shuffled.
     """
@@ -110,7 +112,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     for k in known.near(text):
                         item = known.words[k]
                         score, end = align(text, item)
-                        if score and score >= share * len(item):
+                        if score and score >= known.scores[k]:
                             size = align(text[:end][::-1], item[::-1])[1]
                             found.append((i, k, score / len(item), end - size, end))
                 rows, which, scores, starts, ends = zip(*found) if found else ((),) * 5

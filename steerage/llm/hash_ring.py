@@ -36,7 +36,7 @@ def assign_shards(docs: DataFrame, key: str, shards: int, virtual_nodes: int = 6
 
     A shard holds at most its share of the rows times 1 + ``slack``, rounded up; with no slack, the
     counts of any two shards differ by one at most.  Rows that repeat a key get slots next to each
-    other.  Rows whose key is null share a cell.  An empty table gives an empty result.
+    other.  Rows whose key is null share a cell.  Columns named ``shard`` or ``slot`` are replaced.  An empty table gives an empty result.
     """
     if shards * virtual_nodes > _CELLS:
         raise ValueError(f"at most {_CELLS} virtual nodes in all")
@@ -100,7 +100,7 @@ def assign_shards(docs: DataFrame, key: str, shards: int, virtual_nodes: int = 6
     cells = cells.groupBy("cell", "shard", "first", "own", "over_first").agg(
         F.collect_list(F.when(F.col("to").isNotNull(), F.struct("to", "from", "last", "slot"))).alias("moves"))
 
-    names = docs.columns
+    names = [c for c in docs.columns if c not in ("shard", "slot")]
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), place.alias("cell"), F.xxhash64(key).alias("place"))
     rank = F.row_number().over(Window.partitionBy("cell").orderBy("place", F.xxhash64("_row"))) - 1
     row = row.withColumn("rank", rank).join(F.broadcast(cells), "cell")  # the ring's cells, however many rows there are

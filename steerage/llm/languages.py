@@ -21,6 +21,8 @@ from steerage.session import table_path
 
 _WIDTH = 1024
 _CHUNK = 1 << 18  # characters worked on at once
+_CELLS = 1 << 23  # texts times characters worked on at once
+_GRAMS = 1 << 13  # trigrams whose vectors are held at once
 _SPACE = 32
 
 
@@ -36,10 +38,10 @@ def _letter_vectors(codes: np.ndarray) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.int8) * 2 - 1
 
 
-def _trigram_vectors(letters: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def _trigram_vectors(vectors: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """Bound vectors of trigrams, which are numbers with three digits to the base of the letters."""
-    vectors = _letter_vectors(letters)
-    first, second, third = grams // len(letters) ** 2, grams // len(letters) % len(letters), grams % len(letters)
+    base = len(vectors)
+    first, second, third = grams // base ** 2, grams // base % base, grams % base
     return (np.roll(vectors, 2, 1)[first] * np.roll(vectors, 1, 1)[second] * vectors[third]).astype(np.float32)
 
 
@@ -64,7 +66,7 @@ def _pieces(texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[str]]]:
             rows.append(i)
             parts.append(text[at:at + _CHUNK].lower())
             size += len(parts[-1])
-            if size >= _CHUNK:
+            if size >= _CHUNK or size * len(parts) >= _CELLS:
                 yield np.array(rows), parts
                 rows, parts, size = [], [], 0
     if rows:
@@ -95,7 +97,10 @@ def bundles(texts: list[str | None], groups: np.ndarray, n: int) -> np.ndarray:
         grams, where = _distinct(grams, len(letters) ** 3)
         used, group = np.unique(groups[rows], return_inverse=True)
         counts = np.bincount(group[owner[:-2][inside]] * len(grams) + where, minlength=len(used) * len(grams))
-        out[used] += counts.reshape(len(used), -1).astype(np.float32) @ _trigram_vectors(letters, grams)
+        counts, vectors = counts.reshape(len(used), -1), _letter_vectors(letters)
+        for at in range(0, len(grams), _GRAMS):
+            some = slice(at, at + _GRAMS)
+            out[used] += counts[:, some].astype(np.float32) @ _trigram_vectors(vectors, grams[some])
     return out
 
 
@@ -126,10 +131,10 @@ def language_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str
 def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
     """``docs`` without the text, with ``lang_pred`` and ``score`` (the cosine, from 0 to 1).
 
-    Texts that are null or have no letter get ``und`` and a score of 0, and so does every text when
+    Columns of these two names are replaced.  Long texts are read whole, in pieces.  Texts that are null or have no letter get ``und`` and a score of 0, and so does every text when
     there are no profiles.
     """
-    names = [c for c in docs.columns if c != text_col]
+    names = [c for c in docs.columns if c not in (text_col, "lang_pred", "score")]
     langs, matrix = list(profiles), np.array(list(profiles.values())).reshape(-1, _WIDTH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -30,7 +31,17 @@ _BLOCKS = frozenset("address article aside blockquote body caption center dd det
 _APART = frozenset("aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
 # Words in an element's class, id or role that name something beside the article.
 _NAMED = frozenset("ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr header login menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that stand beside those in a name without changing what it means, as in "share-buttons".
+_LAYOUT = frozenset("area article articles aside bar block body bottom box button buttons center column container content div entry fixed footer form global group header heading icon icons inline inner item items left link links list main media menu message more my outer overlay page panel popular post posts primary region right row secondary section site slot small stories sticky story text title top unit us wide wrap wrapper".split())
 _ROOTS = frozenset(("html", "body", "main"))
+# Elements that a start tag ends, and those that keep it from doing so.
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "tr": (("tr",), ("table",)),
+    "option": (("option",), ("select", "datalist")),
+}
+# Elements that hold blocks; the article is one of them.
+_HOLDERS = frozenset("article body center div html main section td".split())
 # Elements that can stand in a page's head; any other one ends it.
 _HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
@@ -45,6 +56,13 @@ class _Open(NamedTuple):
     article: int  # the article or main element around it, unless a named one lies between; else 0
 
 
+@lru_cache(1 << 12)
+def _said(names: str) -> frozenset[str]:
+    """What names say about an element: words of those names that hold no other word, as "related-work" does."""
+    words = (frozenset(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower())) for name in names.split())
+    return frozenset().union(*(w & _NAMED for w in words if w <= _NAMED | _LAYOUT))
+
+
 class _Lines(HTMLParser):
     """Blocks of text outside boilerplate: (text, tags, characters in links, path of element numbers)."""
 
@@ -79,7 +97,7 @@ class _Lines(HTMLParser):
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            blocks = tuple(x.number for x in self.open if x.name in _BLOCKS)
+            blocks = tuple(x.number for x in self.open if x.name in _HOLDERS)
             self.lines.append((text, self.tags, self.linked, blocks))
         self.text, self.tags, self.linked = [], 0, 0
 
@@ -91,6 +109,11 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.around.name == "head" and tag not in _HEAD:
             self.close_to(len(self.open) - 1)
+        if tag in _ENDS:
+            ended, kept = _ENDS[tag]
+            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].name in ended + kept), None)
+            if at is not None and self.open[at].name in ended:
+                self.close_to(at)
         if tag in _BLOCKS:
             names = [name for name, *_ in self.open]
             if "p" in names:  # a paragraph ends where the next block begins
@@ -104,8 +127,9 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         self.count += 1
         given = dict(attrs)
-        named = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", " ".join(given.get(a) or "" for a in ("class", "id", "role"))).lower())
-        names = _NAMED.intersection(named) if tag not in _ROOTS and self.count not in self.enclosing else frozenset()
+        names = frozenset()
+        if tag not in _ROOTS and self.count not in self.enclosing:
+            names = _said(" ".join(given.get(a) or "" for a in ("class", "id", "role")))
         around, article = self.around, tag in ("article", "main")
         hidden = around.hidden or tag in _APART or "hidden" in given
         if article and names and not hidden:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -184,3 +185,58 @@ def test_quality_on_held_out_documents(spark):
     assert sum(x["kept"] == (x["doc_id"] % 4 != 0) for x in held_out) >= 0.97 * len(held_out)
     assert all(x["kept"] for x in judged if x["doc_id"] is None or x["doc_id"] >= 600)
     assert quality.judge_quality(docs.limit(0), model, F.col("source"), F.col("lang")).count() == 0
+
+
+def test_links_equal_those_of_all_pairs(spark):
+    """Passages shared by many texts, near copies of several sizes and texts that only nearly link."""
+    r, shared, texts = random.Random(11), words(30, 90), []
+    for i in range(160):
+        own = words(1000 + i % 40, r.choice((2, 8, 60, 400)))
+        for at in r.sample(range(len(own)), r.choice((0, 1, 1, 2))):
+            own[at] = f"new{i}"
+        texts.append(" ".join(shared[:r.choice((0, 10, 90))] + own))
+    sets = [{tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x["_key_id"]: (x["size"], x["component"]) for x in ngram_join.similarity_classes(table, n=4, percent=85).collect()}
+    assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
+    assert len(set(component)) < len(texts)
+
+
+def test_many_short_chinese_texts():
+    r = random.Random(12)
+    texts = ["".join(chr(r.randrange(0x4E00, 0x9FA0)) for _ in range(25)) for _ in range(10_000)]
+    together = languages.bundles(texts, np.arange(len(texts)), len(texts))
+    assert all((together[i] == languages.bundles(texts[i:i + 1], np.zeros(1, int), 1)[0]).all() for i in (0, 5000, 9999))
+
+
+def test_columns_of_the_same_names_are_replaced(spark):
+    table = spark.createDataFrame([(1, "some text", "a", 7, 8)], "doc_id long, text string, lang_pred string, score int, shard int")
+    assert languages.identify_languages(table, {}).columns == ["doc_id", "shard", "lang_pred", "score"]
+    assert hash_ring.assign_shards(table, "doc_id", 2).columns == ["doc_id", "text", "lang_pred", "score", "shard", "slot"]
+
+
+def test_short_items_count_only_in_full(spark):
+    docs = spark.createDataFrame([(1, "the dog and the bird"), (2, "so the cat sat")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the cat")], "item_id long, text string")
+    assert [x["_key_id"] for x in decontaminate.contaminated(docs, items).collect()] == [2]
+
+
+def test_dense_text_chooses_the_region():
+    head, long = "<h1>A headline</h1>", "<p>" + "many long words " * 40 + "</p>"
+    want = "A headline\n\n" + ("many long words " * 40).strip() + "\n\nShort one.\n\nShort two."
+    assert main_text(f"<div><p>Home page</p></div><div>{head}{long}<p>Short one.</p><p>Short two.</p></div><div><p>All rights</p></div>") == want
+
+
+def test_names_with_other_words_do_not_hide_text():
+    page = "<article><p>One two.</p><section id=related-work><p class=ad-hoc>Three four.</p></section><div class='share-buttons'>Share</div></article>"
+    assert main_text(page) == "One two.\n\nThree four."
+
+
+def test_open_list_items_end_at_the_next():
+    assert main_text("<article><ul>" + "<li>one<ul><li>two</ul>" * 20_000) == "\n\n".join(["one", "two"] * 20_000)
