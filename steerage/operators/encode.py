@@ -9,10 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A fitted vocabulary larger than this is refused: one-hot columns are meant
-# for a handful of levels, and a runaway column would blow up the plan.
-MAX_LEVELS = 1_000
-
 
 def level_name(prefix: str, level) -> str:
     """Column name of one level: lower-case, non-alphanumerics as ``_``."""
@@ -57,22 +53,14 @@ class Vocabulary:
         return names
 
 
-def fit_vocabulary(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS
-                   ) -> Vocabulary:
+def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> Vocabulary:
     """Distinct non-NULL values of each column, sorted, in one aggregate.
 
-    ``collect_set`` merges map-side, so only the distinct values travel; the
-    cap bounds what reaches the driver.
+    ``collect_set`` merges map-side, so only the distinct values travel.  The driver gets as
+    many values as the encoded table will have columns.
     """
-    row = df.agg(*[F.slice(F.array_sort(F.collect_set(c)), 1, max_levels + 1).alias(c)
-                   for c in cols]).first()
-    levels = {}
-    for c in cols:
-        vals = row[c] or []
-        if len(vals) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels")
-        levels[c] = tuple(vals)
-    return Vocabulary(levels)
+    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
+    return Vocabulary({c: tuple(row[c]) for c in cols})
 
 
 def select_features(df: DataFrame, base: Sequence[str], prefixes: Sequence[str] = (),

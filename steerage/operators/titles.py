@@ -2,41 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup table up to this many rows is folded into the plan as a map
-# literal; a larger one is joined instead.
-MAX_LITERAL_LOOKUP = 10_000
-
-
-def lookup_literal(table: DataFrame, key: str, value: str,
-                   max_rows: int = MAX_LITERAL_LOOKUP) -> dict | None:
-    """The table as a dict when it has at most ``max_rows`` rows, else None."""
-    rows = table.select(key, value).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return {r[0]: r[1] for r in rows if r[0] is not None}
-
-
-def map_column(mapping: dict, c: Column, default: str | None = None) -> Column:
-    """Exact, case-sensitive lookup of ``c`` in a literal map, else ``default``."""
-    if mapping:
-        pairs = []
-        for k, v in mapping.items():
-            pairs += [F.lit(k), F.lit(v)]
-        found = F.try_element_at(F.create_map(*pairs), c)
-    else:
-        found = F.lit(None).cast("string")
-    return F.coalesce(found, F.lit(default)) if default is not None else found
-
 
 def normalize_title(df: DataFrame, title_col: str, title_map: DataFrame,
                     out: str = "title_class", default: str = "Rare") -> DataFrame:
-    """Add ``out``: the title's class from ``title_map``, ``default`` otherwise."""
-    mapping = lookup_literal(title_map, "raw_title", "title_class")
-    if mapping is not None:
-        return df.withColumn(out, map_column(mapping, F.col(title_col), default))
-    lk = title_map.select(F.col("raw_title").alias("_rt"), F.col("title_class").alias("_tc"))
-    joined = df.join(lk, df[title_col] == lk["_rt"], "left")
+    """Add ``out``: the title's class from ``title_map``, ``default`` otherwise.
+
+    The look-up is exact and case-sensitive.  A raw title listed with several classes has the
+    first of them in alphabetical order.
+    """
+    lookup = title_map.groupBy(F.col("raw_title").alias("_rt")).agg(F.min("title_class").alias("_tc"))
+    joined = df.join(lookup, df[title_col] == lookup["_rt"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_tc"), F.lit(default))).drop("_rt", "_tc")

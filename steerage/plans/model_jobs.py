@@ -125,6 +125,16 @@ def knn_survival(spark: SparkSession, root: str) -> DataFrame:
     return _score(spark, root, "binned", knn())
 
 
+def knn_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled passengers whose vote decides each unlabelled passenger in ``knn_survival``."""
+    data = modelling_table(spark, root, "binned")
+    model = knn()
+    found = model.fit(labelled(data), FX.FEATURE_SETS["binned"][1], "survived").neighbours(unlabelled(data))
+    return found.select(
+        F.col("_qid").alias("passenger_id"), F.col("_r").alias("neighbour_rank"), F.col("_rid").alias("neighbour_id"),
+        F.round("_d", model.decimals).alias("distance"), F.col("_y").cast("int").alias("neighbour_survived"))
+
+
 def approx_knn_survival(spark: SparkSession, root: str) -> DataFrame:
     return _score(spark, root, "binned", ApproxNearest(k=P.KNN_K, seed=P.SEED))
 
@@ -162,6 +172,19 @@ def cross_val_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy that the baseline boosted trees lose on unseen passengers when a feature is shuffled.
+
+    The indicators of the port, and those of the title, count as one feature each.
+    """
+    moved: dict[str, list[str]] = {}
+    for c in P.BASIC_FEATURES:
+        group = next((g for g in ("embarked", "title") if c.startswith(f"{g}_")), c)
+        moved.setdefault(group, []).append(c)
+    data = modelling_table(spark, root, "basic")
+    return V.permutation_losses(gradient_boosting(), labelled(data), P.BASIC_FEATURES, moved, seed=P.SEED)
+
+
 def out_of_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     data = modelling_table(spark, root, "ticket")
     oof = V.cross_val_predict(column_sampled(), labelled(data), P.TICKET_FEATURES)

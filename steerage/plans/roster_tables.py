@@ -18,7 +18,6 @@ from steerage.operators.parties import travel_parties as find_parties
 from steerage.operators.profile import feature_shift, outcome_by_level
 from steerage.operators.roster import labelled_rows, load_roster, unlabelled_rows
 from steerage.operators.standardize import fit_standardizer
-from steerage.operators.titles import lookup_literal, map_column
 from steerage.plans import features as FX
 from steerage.session import scratch_path
 from steerage.sources.passengers import read_labelled, read_title_map
@@ -225,9 +224,6 @@ QUARANTINE_REASONS = ("missing_title", "unknown_title", "bad_sex", "bad_class",
 
 def with_known_title(df: DataFrame, title_map: DataFrame, out: str = "_known") -> DataFrame:
     """Add ``out``: whether the extracted title is a raw title of the lookup table."""
-    lookup = lookup_literal(title_map, "raw_title", "title_class")
-    if lookup is not None:
-        return df.withColumn(out, map_column(lookup, F.col("title")).isNotNull())
     keys = title_map.select(F.col("raw_title").alias("_rt")).distinct() \
                     .withColumn(out, F.lit(True))
     j = df.join(keys, df["title"] == keys["_rt"], "left")

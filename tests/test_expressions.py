@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from steerage import functions as fx
 from steerage import presets as P
 from steerage.operators.encode import align_columns, fit_vocabulary, one_hot_columns
-from steerage.operators.titles import map_column
+from steerage.operators.titles import normalize_title
 
 
 def _one(spark, expr, values, ddl="v string"):
@@ -79,10 +79,11 @@ def test_fitted_vocabulary_is_sorted(spark):
 
 
 def test_title_lookup_is_case_sensitive(spark):
-    m = {"Mlle": "Miss", "Mme": "Mrs", "Countess": "Rare", "Mr": "Mr"}
-    got = _one(spark, map_column(m, F.col("v"), "Rare"), ["Mlle", "Mme", "the Countess", "mr",
-                                                          None, "Prof"])
-    assert got == ["Miss", "Mrs", "Rare", "Rare", "Rare", "Rare"]
+    pairs = [("Mlle", "Miss"), ("Mme", "Mrs"), ("Countess", "Rare"), ("Mr", "Mr"), ("Mme", "Mrs"), (None, "Mr"), ("Dr", "Rare"), ("Dr", "Mr")]
+    titles = spark.createDataFrame([(t,) for t in ("Mlle", "Mme", "the Countess", "mr", None, "Prof", "Dr")], "v string")
+    found = normalize_title(titles, "v", spark.createDataFrame(pairs, "raw_title string, title_class string"))
+    want = {"Mlle": "Miss", "Mme": "Mrs", "the Countess": "Rare", "mr": "Rare", None: "Rare", "Prof": "Rare", "Dr": "Mr"}
+    assert found.count() == 7 and {r["v"]: r["title_class"] for r in found.collect()} == want
 
 
 def test_select_features_keeps_frame_order(spark):
