@@ -80,6 +80,18 @@ def test_rows_spread_over_tasks_give_the_same_trees(rows, monkeypatch):
     assert all(a.equals(b) for a, b in zip(trees, spread)) and scores == spread_scores
 
 
+def test_trees_of_a_forest_grow_in_the_same_passes(spark, rows, monkeypatch):
+    """Over spread rows, a forest takes passes for its depth, not for its number of trees."""
+    monkeypatch.setattr(boosting, "TASK_ROWS", 0)
+
+    def jobs(trees: int) -> int:
+        spark.sparkContext.setJobGroup(f"forest-{trees}", "")
+        bagged_forest(trees=trees, max_depth=3).fit(rows, P.TICKET_FEATURES)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest-{trees}"))
+
+    assert jobs(12) <= jobs(1) + 2
+
+
 def test_grid_scores_equal_single_fits(rows):
     found = grid_search(GradientBoosting, {"rounds": [2, 5], "learning_rate": [0.1, 0.5]}, rows, P.TICKET_FEATURES)
     table = found.table.collect()
