@@ -8,7 +8,8 @@ import numpy as np
 
 from tests.conftest import sf_dir
 from steerage import presets as P
-from steerage.models.knn import KNearest
+from steerage.models import knn
+from steerage.models.knn import ApproxNearest, KNearest
 from steerage.models.trees import GradientBoosting
 from steerage.operators.permute import permuted_copies
 from steerage.plans import model_jobs as M
@@ -32,6 +33,19 @@ def test_thousands_of_equal_rows(spark):
         assert found[q] == list(enumerate(near.tolist(), 1))
 
 
+def test_large_buckets_are_searched_in_parts(spark, monkeypatch):
+    """All rows share one bucket, yet a query meets only some of them, and still finds rows of its own kind."""
+    monkeypatch.setattr(knn, "_GROUP_ROWS", 200)
+    monkeypatch.setattr(knn, "_PART_ROWS", 100)
+    r = np.random.default_rng(7)
+    points = [(i, float(x > 0), float(x), float(y)) for i, (x, y) in enumerate(r.normal(size=(3000, 2)))]
+    rows = spark.createDataFrame(points, "passenger_id long, survived double, a double, b double").repartition(5)
+    model = ApproxNearest(k=5, bucket_length=1000.0).fit(rows, ["a", "b"])
+    sizes = [x["count"] for x in model.ref.groupBy("_t", "_h", "_part").count().collect()]
+    assert sum(sizes) == 4 * 3000 and max(sizes) < 150
+    assert model.transform(rows).selectExpr("avg(int(prediction = survived))").first()[0] > 0.97
+
+
 def test_neighbours_cast_the_vote(spark):
     root = sf_dir("sf0.001")
     votes = {x["passenger_id"]: x["p1"] for x in M.knn_survival(spark, root).collect()}
