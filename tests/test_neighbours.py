@@ -46,6 +46,15 @@ def test_large_buckets_are_searched_in_parts(spark, monkeypatch):
     assert model.transform(rows).selectExpr("avg(int(prediction = survived))").first()[0] > 0.97
 
 
+def test_distances_to_pivots_are_not_kept(spark, monkeypatch):
+    """What is written for each query must not grow with the number of pivots."""
+    written, stage = {}, knn.stage
+    monkeypatch.setattr(knn, "stage", lambda df, name, **kw: written.setdefault(name, stage(df, name, **kw)))
+    rows = spark.createDataFrame([(i, float(i % 2), float(i)) for i in range(300)], "passenger_id long, survived double, a double")
+    KNearest(k=3).fit(rows, ["a"]).neighbours(rows).count()
+    assert written["knn-queries"].columns == ["_qid", "x", "_first"]
+
+
 def test_neighbours_cast_the_vote(spark):
     root = sf_dir("sf0.001")
     votes = {x["passenger_id"]: x["p1"] for x in M.knn_survival(spark, root).collect()}
