@@ -80,6 +80,26 @@ def test_rows_spread_over_tasks_give_the_same_trees(rows, monkeypatch):
     assert all(a.equals(b) for a, b in zip(trees, spread)) and scores == spread_scores
 
 
+def test_equal_rows_are_counted_once(spark):
+    """Trees take work for different rows: a table that holds every row many times has no more cells, and learns the same."""
+    once = spark.range(300).selectExpr("id passenger_id", "id % 7 a", "id % 11 b", "int(id % 7 + id % 11 > 8) survived", "0 fold")
+    many = once.selectExpr("explode(sequence(0, 19)) copy", "*").drop("copy")
+    sizes = [(b.rows, b.cells) for b in (boosting._Blocks(t, ["a", "b"], "survived", "fold", "passenger_id", 64) for t in (once, many))]
+    assert sizes == [(300, 77), (6000, 77)]
+    trees = [BoostedTrees(rounds=4).fit(t, ["a", "b"]).trees for t in (once, many)]
+    assert trees[0].drop(columns="value").equals(trees[1].drop(columns="value")) and np.allclose(trees[0]["value"], trees[1]["value"])
+
+
+@pytest.mark.parametrize("known", [False, True])
+def test_features_counted_together_have_their_own_histograms(known):
+    rng = np.random.default_rng(5)
+    counts = np.array([3, 2, 40, 50, 12, 2])
+    bins = np.stack([rng.integers(n // 2, n, 3000) for n in counts]).astype(np.uint8)
+    joint = boosting._Joint(counts, bins if known else None)
+    sums = [np.bincount(c, minlength=n).reshape(1, 1, -1) for c, n in zip(joint.codes(bins), joint.sizes)]
+    assert joint.by_feature(sums)[0, 0].tolist() == np.concatenate([np.bincount(b, minlength=n) for b, n in zip(bins, counts)]).tolist()
+
+
 def test_trees_of_a_forest_grow_in_the_same_passes(spark, rows, monkeypatch):
     """Over spread rows, a forest takes passes for its depth, not for its number of trees."""
     monkeypatch.setattr(boosting, "TASK_ROWS", 0)
