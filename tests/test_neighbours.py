@@ -55,6 +55,27 @@ def test_distances_to_pivots_are_not_kept(spark, monkeypatch):
     assert written["knn-queries"].columns == ["_qid", "x", "_first"]
 
 
+def test_a_query_meets_few_rows_of_a_large_table():
+    """Cells near a query hold all rows within its reach, and hardly any others, however many rows there are."""
+    r = np.random.default_rng(8)
+    flags = (r.random((40000, 12)) < 0.05) / 0.2
+    rows = np.hstack([flags, r.normal(size=(40000, 2))])
+    boxes = knn.Boxes.grow(rows[:10000], 50)
+    cell = boxes.cell(rows)
+    held = np.unique(cell)
+    ends = [np.array([end(rows[cell == c], axis=0) for c in held]) for end in (np.min, np.max)]
+    boxes = boxes.fitted(held, np.array([(cell == c).sum() for c in held]), *ends)
+    assert boxes.rows[0] == 40000 and set(boxes.around(15)) >= set(held.tolist())
+    met = []
+    for x in rows[:50]:
+        away = np.sqrt(((rows - x) ** 2).sum(1))
+        far = np.partition(away, 14)[14]
+        _, near = boxes.within(x[None], np.array([far]))
+        assert set(cell[away <= far]) <= set(near.tolist())
+        met.append(boxes.rows[near].sum())
+    assert np.mean(met) < 2000
+
+
 def test_neighbours_cast_the_vote(spark):
     root = sf_dir("sf0.001")
     votes = {x["passenger_id"]: x["p1"] for x in M.knn_survival(spark, root).collect()}
