@@ -66,6 +66,25 @@ def test_best_first_takes_the_largest_gains():
     assert grown(model.spec, False) == grown(model.spec, True)
 
 
+def test_cells_are_looked_up_by_node():
+    """A level costs no more than its cells: each is in one node, and only the lighter child of a node is counted."""
+    rng = np.random.default_rng(4)
+    bins, counts = rng.integers(0, 12, (3, 5000)).astype(np.uint8), np.full(3, 12)
+    label = (bins[0] + bins[1] > 9).astype(np.uint8)
+    model = boosting._Model(0, BoostedTrees(max_depth=4), -1)
+    sample = boosting._Sample(model, 0, bins, label, np.zeros(5000, np.int8), np.arange(5000, dtype=np.uint64), np.zeros(5000))
+    tree = boosting.Tree(model.spec)
+    while tree.waiting:
+        asked, sums = list(tree.asked), sample.histograms(tree, counts)
+        held = [np.arange(5000)[mine] for mine in sample.cells.values()]
+        assert np.sort(np.concatenate(held)).tolist() == list(range(5000))
+        assert asked == [0] or sum(len(sample.cells[n]) for n in asked) <= 2500 + len(asked)
+        tree.accept(sums, counts, 0)
+    value, score = tree.finish(sample.leaf_sums(tree)), np.zeros(5000)
+    sample.add_to(score, value)
+    assert score.tolist() == tree.value[tree.place(bins)].tolist()
+
+
 def test_rows_spread_over_tasks_give_the_same_trees(rows, monkeypatch):
     specs = [GradientBoosting(rounds=3), bagged_forest(trees=3), random_cut_forest(trees=3), leaf_budget_boosting(rounds=2, leaves=6), BoostedTrees(rounds=3, max_depth=3, row_subsample=0.8, column_sample=0.5, l2=1.0)]
 
