@@ -11,6 +11,7 @@ import pytest
 from steerage import presets as P
 from steerage.models import boosting
 from steerage.models.boosting import BoostedTrees
+from steerage.models.ensemble import SoftVote
 from steerage.models.trees import GradientBoosting, bagged_forest, leaf_budget_boosting, random_cut_forest
 from steerage.plans import model_jobs as M
 from steerage.plans.validation import grid_search
@@ -149,3 +150,13 @@ def test_forests_average_labels_and_beat_the_majority(rows, make):
     assert leaves(model).max() <= 128 and model.trees.groupby("tree").size().shape == (40,) and model.trees["value"].between(0, 1 / 40 + 1e-9).all()
     right, share, low, high = model.transform(test).selectExpr("avg(int(prediction = survived))", "avg(survived)", "min(p1)", "max(p1)").first()
     assert right > max(share, 1 - share) and 0 <= low < high <= 1
+
+
+def test_members_of_a_vote_are_trained_together(rows, monkeypatch):
+    """One pass for all members with the same bins; each is the model that it would be alone."""
+    members = [("a", GradientBoosting(rounds=2)), ("b", leaf_budget_boosting(rounds=2, leaves=5)), ("c", bagged_forest(trees=2))]
+    alone = [m.fit(rows, P.TICKET_FEATURES).trees.reset_index(drop=True) for _, m in members]
+    passes, train = [], boosting._trained
+    monkeypatch.setattr(boosting, "_trained", lambda specs, *rest: passes.append(len(specs)) or train(specs, *rest))
+    together = SoftVote.of(members).fit(rows, P.TICKET_FEATURES).members
+    assert passes == [2, 1] and all(m.trees.reset_index(drop=True).equals(t) for m, t in zip(together, alone))
